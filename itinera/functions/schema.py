@@ -50,7 +50,7 @@ PASSENGER_SOURCE_NAMES = {
 
 def parse_iso_date(col: Column | str) -> Column:
     """Text in ``yyyy-MM-dd`` to a date; null when the text is not a date."""
-    return F.try_to_date(F.col(col) if isinstance(col, str) else col, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.col(col) if isinstance(col, str) else col, "yyyy-MM-dd")
 
 
 def _typed(col: Column, data_type: T.DataType) -> Column:
@@ -96,3 +96,13 @@ def conform_bookings(df: DataFrame) -> DataFrame:
 def conform_passengers(df: DataFrame) -> DataFrame:
     """Bind a passengers table (source or library names) to ``PASSENGER_SCHEMA``."""
     return conform(df, PASSENGER_SCHEMA, PASSENGER_SOURCE_NAMES)
+
+
+def parse_date_text(df: DataFrame, text_col: str = "date_text", date_col: str = "flight_date") -> DataFrame:
+    """Replace a ``yyyy-MM-dd`` text column by a date and its month number.
+
+    Unparseable or null text gives a null date and a null month, never an error.
+    """
+    parsed = parse_iso_date(text_col)
+    cols = [c for c in df.columns if c != text_col]
+    return df.select(*cols, parsed.alias(date_col), F.month(parsed).cast("int").alias("month"))

@@ -296,3 +296,24 @@ ROW_COUNTS_SQL = """
 SELECT 'flight_bookings' AS table_name, COUNT(*) AS n_rows FROM flight_bookings
 UNION ALL SELECT 'passengers', COUNT(*) FROM passengers
 """
+
+
+def approx_flight_load_quantiles(
+    bookings: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
+) -> DataFrame:
+    """Approximate quantiles of booking rows per flight.
+
+    Loads come from a partial aggregation by flight; the quantiles from
+    ``percentile_approx``, a mergeable sketch of bounded size whose rank error
+    is at most 1/``accuracy`` of the flight count (0.01% at the default).
+    """
+    loads = (
+        bookings.where(F.col("flight_id").isNotNull())
+        .groupBy("flight_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    qs = [float(q) for q in quantiles]
+    est = loads.agg(F.percentile_approx("n_rows", qs, accuracy).alias("v"))
+    return est.select(
+        F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value"))).alias("z")
+    ).select(F.col("z.q").alias("q"), F.col("z.value").cast("bigint").alias("value"))

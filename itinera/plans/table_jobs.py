@@ -3,7 +3,9 @@
 Each function takes a SparkSession and the folder holding the Parquet tables
 (``flight_bookings``, ``passengers``, ``passenger_updates``, ``booking_feed``,
 ``flight_csv_lines``) and returns the lazy result DataFrame of one analysis
-with the library's default parameters.
+with the library's default parameters. Analyses that write tables or files
+put them in a fresh folder under the session's shared checkpoint directory
+and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -11,9 +13,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from itinera.operators import activity, itinerary, pairs, quality, routes, runs
-from itinera.sources.tables import read_bookings, read_passengers
+from itinera.operators import activity, graph, itinerary, pairs, quality, register, routes, runs
+from itinera.plans import writes
+from itinera.plans.report_job import run_reports
+from itinera.session import work_dir
+from itinera.sources.csv import read_csv_as, write_csv
+from itinera.sources.tables import read_bookings, read_passenger_updates, read_passengers
 
 YEAR_2017 = (dt.date(2017, 1, 1), dt.date(2017, 12, 31))
 
@@ -221,3 +228,63 @@ def passenger_itinerary(spark, data_dir):
 
 def itinerary_breaks(spark, data_dir):
     return itinerary.itinerary_breaks(_b(spark, data_dir))
+
+
+# graph
+def co_travel_components(spark, data_dir):
+    return graph.co_travel_components(_b(spark, data_dir))
+
+
+def co_travel_rank(spark, data_dir):
+    return graph.co_travel_rank(_b(spark, data_dir))
+
+
+# sketches
+def approx_flight_load_quantiles(spark, data_dir):
+    return activity.approx_flight_load_quantiles(_b(spark, data_dir))
+
+
+# passenger register
+def passenger_upsert(spark, data_dir):
+    """Apply the change feed and write the updated register; returns the table read back."""
+    path = work_dir(spark, "passengers-register")
+    register.apply_passenger_changes(_p(spark, data_dir), read_passenger_updates(spark, data_dir)).write.parquet(
+        path
+    )
+    return spark.read.parquet(path)
+
+
+def passenger_history(spark, data_dir):
+    return register.passenger_history(_p(spark, data_dir), read_passenger_updates(spark, data_dir))
+
+
+# writes
+def validate_and_write_bookings(spark, data_dir):
+    base = work_dir(spark, "validated-bookings")
+    return writes.validate_and_write_bookings(_b(spark, data_dir), f"{base}/clean", f"{base}/quarantine")
+
+
+def partitioned_bookings_write(spark, data_dir):
+    return writes.write_partitioned_bookings(_b(spark, data_dir), work_dir(spark, "bookings-by-month"))
+
+
+def csv_sink(spark, data_dir):
+    """Write the monthly flight report twice to one folder, then read the folder back."""
+    path = work_dir(spark, "csv-sink")
+    report = activity.flights_per_month(_b(spark, data_dir))
+    write_csv(report, path)
+    write_csv(report, path)
+    return read_csv_as(spark, path, report.schema)
+
+
+def csv_single_file(spark, data_dir):
+    """Write the co-traveller pairs as one sorted CSV part file and read it back in file order."""
+    path = work_dir(spark, "csv-single-file")
+    report = pairs.flown_together(_b(spark, data_dir))
+    order = [F.desc("n_together"), F.asc("passenger_1_id"), F.asc("passenger_2_id")]
+    write_csv(report, path, single_file=True, sort_by=order)
+    return read_csv_as(spark, path, report.schema)
+
+
+def report_job(spark, data_dir):
+    return run_reports(_b(spark, data_dir), _p(spark, data_dir), work_dir(spark, "reports"))

@@ -69,3 +69,63 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created under the checkpoint root.
+
+    Refuses any path outside the checkpoint root, so data or caller-provided
+    paths are never removed.
+    """
+    root = checkpoint_root(spark)
+    if not path.startswith(root + "/"):
+        raise ValueError(f"refusing to remove {path!r}: not under {root!r}")
+    fs, jpath = _fs_path(spark, path)
+    fs.delete(jpath, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
+class Materializer:
+    """Cut lineage by writing intermediate tables to the shared checkpoint folder.
+
+    Each ``put`` writes the DataFrame once as Parquet (a single job, unlike a
+    reliable RDD checkpoint, which computes its input twice) and returns a
+    DataFrame reading it back. Folders superseded by a later ``put`` are
+    removed, since this run made them; ``close`` removes the rest.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, keep: int = 2):
+        self.spark = spark
+        self.base = work_dir(spark, name)
+        self.keep = keep
+        self.count = 0
+        self.paths: list[str] = []
+        self.pinned: list[str] = []
+
+    def put(self, df, pinned: bool = False):
+        """Write ``df`` and read it back; pinned tables are kept until ``close``."""
+        self.count += 1
+        path = f"{self.base}/{self.count:05d}"
+        df.write.parquet(path)
+        if pinned:
+            self.pinned.append(path)
+        else:
+            self.paths.append(path)
+            while len(self.paths) > self.keep:
+                remove_own_folder(self.spark, self.paths.pop(0))
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        for path in self.paths + self.pinned:
+            remove_own_folder(self.spark, path)
+        self.paths, self.pinned = [], []
