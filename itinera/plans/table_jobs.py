@@ -20,7 +20,8 @@ from itinera.plans import writes
 from itinera.plans.report_job import run_reports
 from itinera.session import work_dir
 from itinera.sources.csv import read_csv_as, write_csv
-from itinera.sources.tables import read_bookings, read_passenger_updates, read_passengers
+from itinera.sources import raw_lines
+from itinera.sources.tables import read_bookings, read_csv_lines, read_passenger_updates, read_passengers
 
 YEAR_2017 = (dt.date(2017, 1, 1), dt.date(2017, 12, 31))
 
@@ -288,3 +289,18 @@ def csv_single_file(spark, data_dir):
 
 def report_job(spark, data_dir):
     return run_reports(_b(spark, data_dir), _p(spark, data_dir), work_dir(spark, "reports"))
+
+
+# raw CSV lines
+def ingest_flight_csv(spark, data_dir):
+    """Ingest raw lines: write typed bookings and the quarantine; returns the bookings."""
+    base = work_dir(spark, "ingest")
+    raw_lines.write_ingest(read_csv_lines(spark, data_dir), f"{base}/bookings", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/bookings")
+
+
+def quarantine_flight_csv(spark, data_dir):
+    """Ingest raw lines; returns the quarantine table."""
+    base = work_dir(spark, "ingest")
+    raw_lines.write_ingest(read_csv_lines(spark, data_dir), f"{base}/bookings", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
