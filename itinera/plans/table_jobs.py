@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itinera.operators import activity, graph, itinerary, pairs, quality, register, routes, runs
+from itinera.operators import activity, graph, itinerary, models, pairs, quality, register, routes, runs
 from itinera.plans import writes
 from itinera.plans.report_job import run_reports
 from itinera.session import work_dir
@@ -304,3 +304,12 @@ def quarantine_flight_csv(spark, data_dir):
     base = work_dir(spark, "ingest")
     raw_lines.write_ingest(read_csv_lines(spark, data_dir), f"{base}/bookings", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine")
+
+
+# models
+def next_destination_model(spark, data_dir):
+    return models.next_destination_model(_b(spark, data_dir))
+
+
+def co_traveller_link_prediction(spark, data_dir):
+    return models.co_traveller_link_prediction(_b(spark, data_dir))
