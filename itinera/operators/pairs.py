@@ -13,7 +13,8 @@ Core shape (shared by every pair operator):
    salt ``hash(passenger) mod s`` and the right side is replicated over the s
    salts, so each pair still meets exactly once while one flight's pair work
    splits into s tasks. The hot-flight list comes from a partial aggregate of
-   the per-flight sizes; nothing is collected to the driver.
+   the per-flight sizes; nothing is collected to the driver. Ordinary flights
+   keep a plain self-join whose sides share one shuffle.
 3. **Aggregate by pair** (partial then final); pair keys are distinct per
    passenger pair, so a popular passenger is spread over many keys.
 """
@@ -53,6 +54,27 @@ def flight_weights(
     )
 
 
+def _pair_join(left_src: DataFrame, right_src: DataFrame, group_keys: list[str], carry: list[str],
+               left_salt: Column | None = None, right_salt: Column | None = None) -> DataFrame:
+    def side(df: DataFrame, suffix: str, salt: Column | None) -> DataFrame:
+        cols = [F.col(k) for k in group_keys]
+        cols += [F.col("passenger_id").alias(f"passenger_{suffix}_id"), F.col("w").alias(f"w{suffix}")]
+        cols += [F.col(c).alias(f"{c}_{suffix}") for c in carry]
+        if salt is not None:
+            cols.append(salt.alias("salt"))
+        return df.select(*cols)
+
+    keys = group_keys + (["salt"] if left_salt is not None else [])
+    joined = side(left_src, "1", left_salt).join(side(right_src, "2", right_salt), keys)
+    return joined.where(F.col("passenger_1_id") < F.col("passenger_2_id")).select(
+        *group_keys,
+        "passenger_1_id",
+        "passenger_2_id",
+        (F.col("w1") * F.col("w2")).alias("w"),
+        *[f"{c}_{s}" for c in carry for s in ("1", "2")],
+    )
+
+
 def weighted_pair_rows(
     weights: DataFrame,
     group_keys: list[str],
@@ -63,43 +85,36 @@ def weighted_pair_rows(
 
     Output: group keys, ``passenger_1_id < passenger_2_id``, ``w`` = the product
     of the two weights, and each ``carry`` column as ``<name>_1``/``<name>_2``.
+
+    Groups with at most ``hot_group_size`` passengers - all ordinary flights -
+    take a plain self-join whose two sides share one shuffle. Larger groups are
+    found with a partial aggregate of the group sizes (one small row per hot
+    group; adaptive execution broadcasts it when its measured size is small and
+    falls back to a shuffle join otherwise) and joined on (group, salt) with
+    ``ceil(size / hot_group_size)`` salts, so each task builds at most about
+    ``hot_group_size`` x ``size`` pair rows of one hot group.
     """
     carry = carry or []
-    if hot_group_size:
-        hot = (
-            weights.groupBy(*group_keys)
-            .agg(F.count(F.lit(1)).alias("m"))
-            .where(F.col("m") > hot_group_size)
-            .select(*group_keys, F.ceil(F.col("m") / F.lit(hot_group_size)).cast("int").alias("n_salts"))
-        )
-        weights = weights.join(hot, group_keys, "left").withColumn(
-            "n_salts", F.coalesce(F.col("n_salts"), F.lit(1))
-        )
-        left_salt = F.pmod(F.xxhash64("passenger_id"), F.col("n_salts")).cast("int")
-        right_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-        join_keys = group_keys + ["salt"]
-    else:
-        left_salt = right_salt = None
-        join_keys = group_keys
-
-    def side(suffix: str, salt: Column | None) -> DataFrame:
-        cols = [F.col(k) for k in group_keys]
-        cols += [F.col("passenger_id").alias(f"passenger_{suffix}_id"), F.col("w").alias(f"w{suffix}")]
-        cols += [F.col(c).alias(f"{c}_{suffix}") for c in carry]
-        if salt is not None:
-            cols.append(salt.alias("salt"))
-        return weights.select(*cols)
-
-    left = side("1", left_salt)
-    right = side("2", right_salt)
-    joined = left.join(right, join_keys).where(F.col("passenger_1_id") < F.col("passenger_2_id"))
-    return joined.select(
-        *group_keys,
-        "passenger_1_id",
-        "passenger_2_id",
-        (F.col("w1") * F.col("w2")).alias("w"),
-        *[f"{c}_{s}" for c in carry for s in ("1", "2")],
+    if not hot_group_size:
+        return _pair_join(weights, weights, group_keys, carry)
+    hot = (
+        weights.groupBy(*group_keys)
+        .agg(F.count(F.lit(1)).alias("m"))
+        .where(F.col("m") > hot_group_size)
+        .select(*group_keys, F.ceil(F.col("m") / F.lit(hot_group_size)).cast("int").alias("n_salts"))
+    )
+    ordinary = weights.join(hot, group_keys, "left_anti")
+    in_hot = weights.join(hot, group_keys, "inner")
+    plain = _pair_join(ordinary, ordinary, group_keys, carry)
+    salted = _pair_join(
+        in_hot,
+        in_hot,
+        group_keys,
+        carry,
+        left_salt=F.pmod(F.xxhash64("passenger_id"), F.col("n_salts")).cast("int"),
+        right_salt=F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)),
     )
+    return plain.unionByName(salted)
 
 
 def _ordered(pairs: DataFrame, measure: str = "n_together") -> DataFrame:
