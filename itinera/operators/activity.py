@@ -317,3 +317,28 @@ def approx_flight_load_quantiles(
     return est.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value"))).alias("z")
     ).select(F.col("z.q").alias("q"), F.col("z.value").cast("bigint").alias("value"))
+
+
+# Display headers of the frequent-flyer report, in column order.
+FREQUENT_FLYER_HEADERS = {
+    "passenger_id": "Passenger ID",
+    "n_flights": "Number of Flights",
+    "first_name": "First name",
+    "last_name": "Last name",
+}
+
+
+def frequent_flyers_report(bookings: DataFrame, passengers: DataFrame, k: int = 100) -> DataFrame:
+    """``frequent_flyers`` under the report's display headers."""
+    return frequent_flyers(bookings, passengers, k).withColumnsRenamed(FREQUENT_FLYER_HEADERS)
+
+
+FREQUENT_FLYERS_REPORT_SQL = """
+SELECT c.passenger_id AS "Passenger ID", c.n_flights AS "Number of Flights",
+       p.first_name AS "First name", p.last_name AS "Last name"
+FROM (SELECT passenger_id, COUNT(*) AS n_flights FROM flight_bookings
+      WHERE passenger_id IS NOT NULL GROUP BY passenger_id) c
+JOIN passengers p ON p.passenger_id = c.passenger_id
+ORDER BY c.n_flights DESC, c.passenger_id
+LIMIT 100
+"""

@@ -313,3 +313,12 @@ def next_destination_model(spark, data_dir):
 
 def co_traveller_link_prediction(spark, data_dir):
     return models.co_traveller_link_prediction(_b(spark, data_dir))
+
+
+# SQL surface and report headers
+def longest_run_sql(spark, data_dir):
+    return runs.longest_run_sql(_b(spark, data_dir))
+
+
+def report_headers(spark, data_dir):
+    return activity.frequent_flyers_report(_b(spark, data_dir), _p(spark, data_dir))
