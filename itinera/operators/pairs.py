@@ -75,11 +75,29 @@ def _pair_join(left_src: DataFrame, right_src: DataFrame, group_keys: list[str],
     )
 
 
+def hot_groups(rows: DataFrame, group_keys: list[str], hot_group_size: int) -> DataFrame:
+    """Groups with more than ``hot_group_size`` passengers and their salt count.
+
+    Estimated with a HyperLogLog sketch per group straight from the input: the
+    partial aggregation ships one small sketch per group, not one row per
+    (group, passenger). The estimate only chooses how finely a group is split;
+    the pairs are exact whatever the salt count.
+    """
+    return (
+        rows.where(F.col("passenger_id").isNotNull())
+        .groupBy(*group_keys)
+        .agg(F.approx_count_distinct("passenger_id", 0.05).alias("m"))
+        .where(F.col("m") > hot_group_size)
+        .select(*group_keys, F.ceil(F.col("m") / F.lit(hot_group_size)).cast("int").alias("n_salts"))
+    )
+
+
 def weighted_pair_rows(
     weights: DataFrame,
     group_keys: list[str],
     carry: list[str] | None = None,
     hot_group_size: int | None = HOT_GROUP_SIZE,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``weights`` to itself within each group, one row per pair and group.
 
@@ -87,24 +105,23 @@ def weighted_pair_rows(
     of the two weights, and each ``carry`` column as ``<name>_1``/``<name>_2``.
 
     Groups with at most ``hot_group_size`` passengers - all ordinary flights -
-    take a plain self-join whose two sides share one shuffle. Larger groups are
-    found with a partial aggregate of the group sizes (one small row per hot
-    group; adaptive execution broadcasts it when its measured size is small and
-    falls back to a shuffle join otherwise) and joined on (group, salt) with
-    ``ceil(size / hot_group_size)`` salts, so each task builds at most about
-    ``hot_group_size`` x ``size`` pair rows of one hot group.
+    take a plain self-join whose two sides share one shuffle. Larger groups
+    (``hot``, by default estimated from ``weights``; adaptive execution
+    broadcasts the list when its measured size is small and falls back to a
+    shuffle join otherwise) are joined on (group, salt) with about
+    ``size / hot_group_size`` salts, so each task builds at most about
+    ``hot_group_size`` x ``size`` pair rows of one hot group. The salt count
+    is attached with a left join and the two kinds of group are split by a
+    filter, so both paths read the same weights.
     """
     carry = carry or []
     if not hot_group_size:
         return _pair_join(weights, weights, group_keys, carry)
-    hot = (
-        weights.groupBy(*group_keys)
-        .agg(F.count(F.lit(1)).alias("m"))
-        .where(F.col("m") > hot_group_size)
-        .select(*group_keys, F.ceil(F.col("m") / F.lit(hot_group_size)).cast("int").alias("n_salts"))
-    )
-    ordinary = weights.join(hot, group_keys, "left_anti")
-    in_hot = weights.join(hot, group_keys, "inner")
+    if hot is None:
+        hot = hot_groups(weights, group_keys, hot_group_size)
+    tagged = weights.join(hot, group_keys, "left")
+    ordinary = tagged.where(F.col("n_salts").isNull())
+    in_hot = tagged.where(F.col("n_salts").isNotNull())
     plain = _pair_join(ordinary, ordinary, group_keys, carry)
     salted = _pair_join(
         in_hot,
@@ -131,7 +148,8 @@ def co_passenger_pairs(bookings: DataFrame, hot_group_size: int | None = HOT_GRO
     are regenerated from the weights so the join itself stays one row per
     (flight, passenger pair).
     """
-    rows = weighted_pair_rows(flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size)
+    hot = hot_groups(bookings.where(F.col("flight_id").isNotNull()), ["flight_id"], hot_group_size or 1)
+    rows = weighted_pair_rows(flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=hot)
     return rows.select(
         "passenger_1_id",
         "passenger_2_id",
@@ -149,7 +167,8 @@ FROM flight_bookings a JOIN flight_bookings b
 
 def pair_counts(bookings: DataFrame, hot_group_size: int | None = HOT_GROUP_SIZE) -> DataFrame:
     """Shared-flight count of every pair of distinct passengers, no threshold."""
-    rows = weighted_pair_rows(flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size)
+    hot = hot_groups(bookings.where(F.col("flight_id").isNotNull()), ["flight_id"], hot_group_size or 1)
+    rows = weighted_pair_rows(flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=hot)
     return rows.groupBy(*PAIR_COLUMNS).agg(F.sum("w").alias("n_together"))
 
 

@@ -140,3 +140,25 @@ def test_empty_input(spark):
     assert pairs.flown_together(b).count() == 0
     assert runs.longest_run_by_sequence(b).count() == 0
     assert activity.flights_per_month(b).count() == 0
+
+
+def test_salted_hot_flight_matches_brute_force(spark):
+    # made up for the test: one charter with 300 passengers, some listed twice, plus small flights
+    rows = [(p, 900, "UK", "ES", D(2018, 7, 1)) for p in range(1, 301)]
+    rows += [(p, 900, "UK", "ES", D(2018, 7, 1)) for p in range(1, 301, 7)]
+    rows += [(p, 901 + p % 5, "ES", "UK", D(2018, 7, 8)) for p in range(1, 61)]
+    b = spark.createDataFrame(rows, BOOKING_SCHEMA)
+    expected: dict[tuple[int, int], int] = {}
+    by_flight: dict[int, list[int]] = {}
+    for p, f, *_ in rows:
+        by_flight.setdefault(f, []).append(p)
+    for ps in by_flight.values():
+        for i, a in enumerate(ps):
+            for c in ps[i + 1:]:
+                if a != c:
+                    key = (min(a, c), max(a, c))
+                    expected[key] = expected.get(key, 0) + 1
+    got = {(r[0], r[1]): r[2] for r in pairs.pair_counts(b, hot_group_size=50).collect()}
+    assert got == expected
+    plain = {(r[0], r[1]): r[2] for r in pairs.pair_counts(b, hot_group_size=None).collect()}
+    assert plain == expected
