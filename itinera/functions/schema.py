@@ -68,7 +68,7 @@ def conform(df: DataFrame, schema: T.StructType, source_names: dict[str, str] |
     found under either name. Integer casts run under ANSI rules, so text that is
     not an integer raises at execution rather than loading as null. Dates are
     parsed from ``yyyy-MM-dd`` text (or kept when already dates); unparseable
-    date text becomes null, as the original loader's date parsing did.
+    date text becomes null, so one bad date does not fail a whole load.
     """
     by_target = {v: k for k, v in (source_names or {}).items()}
     present = set(df.columns)
