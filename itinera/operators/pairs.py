@@ -80,8 +80,10 @@ def hot_groups(rows: DataFrame, group_keys: list[str], hot_group_size: int) -> D
 
     Estimated with a HyperLogLog sketch per group straight from the input: the
     partial aggregation ships one small sketch per group, not one row per
-    (group, passenger). The estimate only chooses how finely a group is split;
-    the pairs are exact whatever the salt count.
+    (group, passenger). Distinct passengers, not rows, decide the split: a
+    group whose rows are mostly one repeated placeholder passenger has few
+    pairs and must not be replicated many times. The estimate only chooses how
+    finely a group is split; the pairs are exact whatever the salt count.
     """
     return (
         rows.where(F.col("passenger_id").isNotNull())
