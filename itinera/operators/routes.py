@@ -147,15 +147,13 @@ def heavy_hitter_routes(bookings: DataFrame, min_share: float = 0.01) -> DataFra
     Route keys are bounded by the number of country spellings squared, so the
     partial aggregation keeps a small hash table per task whatever the row
     count; the resulting counts are exact, which is within any error bound. The
-    total is a second tiny aggregate joined as a single broadcast row.
+    total is a scalar subquery.
     """
     routed = bookings.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
     per_route = routed.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("n_bookings"))
-    total = routed.agg(F.count(F.lit(1)).alias("n_total"))
-    return (
-        per_route.crossJoin(F.broadcast(total))
-        .where(F.col("n_bookings") >= F.lit(min_share) * F.col("n_total"))
-        .select("origin", "destination", "n_bookings")
+    total = routed.agg(F.count(F.lit(1)).alias("n_total")).scalar()
+    return per_route.where(F.col("n_bookings") >= F.lit(min_share) * total).select(
+        "origin", "destination", "n_bookings"
     )
 
 
