@@ -342,3 +342,41 @@ JOIN passengers p ON p.passenger_id = c.passenger_id
 ORDER BY c.n_flights DESC, c.passenger_id
 LIMIT 100
 """
+
+
+def passenger_home_country(bookings: DataFrame) -> DataFrame:
+    """Each passenger's most visited country (origins and destinations, exact
+    text), with its visit count and share of the passenger's non-null visits.
+
+    Ties go to the smaller country text. Visits are counted per (passenger,
+    country) with partial aggregation; the ranking window per passenger sees
+    one row per country spelling, and its ``row_number() = 1`` filter is
+    planned with a partial group limit before the shuffle.
+    """
+    visits = bookings.where(F.col("passenger_id").isNotNull()).select(
+        "passenger_id", F.explode(F.array("origin", "destination")).alias("country")
+    ).where(F.col("country").isNotNull())
+    per_country = visits.groupBy("passenger_id", "country").agg(F.count(F.lit(1)).alias("n_visits"))
+    w = Window.partitionBy("passenger_id").orderBy(F.desc("n_visits"), F.asc("country"))
+    totals = Window.partitionBy("passenger_id")
+    return (
+        per_country.withColumn("total", F.sum("n_visits").over(totals))
+        .withColumn("r", F.row_number().over(w))
+        .where(F.col("r") == 1)
+        .select(
+            "passenger_id",
+            F.col("country").alias("home_country"),
+            "n_visits",
+            (F.col("n_visits") / F.col("total")).alias("share"),
+        )
+    )
+
+
+PASSENGER_HOME_COUNTRY_SQL = """
+WITH v AS (SELECT passenger_id, origin AS country FROM flight_bookings WHERE passenger_id IS NOT NULL
+           UNION ALL SELECT passenger_id, destination FROM flight_bookings WHERE passenger_id IS NOT NULL),
+c AS (SELECT passenger_id, country, COUNT(*) AS n_visits FROM v WHERE country IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY passenger_id ORDER BY n_visits DESC, country) AS rn,
+             SUM(n_visits) OVER (PARTITION BY passenger_id) AS total FROM c)
+SELECT passenger_id, country AS home_country, n_visits, n_visits / total AS share FROM r WHERE rn = 1
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.operators.pairs import PAIR_COLUMNS, pair_counts
+from itinera.operators.pairs import pair_counts
 from itinera.session import Materializer
 
 
@@ -154,7 +154,6 @@ def co_travel_rank(bookings: DataFrame, more_than: int = 3, damping: float = 0.8
 
 
 __all__ = [
-    "PAIR_COLUMNS",
     "co_travel_components",
     "co_travel_edges",
     "co_travel_rank",

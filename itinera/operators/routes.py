@@ -213,3 +213,30 @@ walk(country, hops) AS (
   SELECT e.dst, w.hops + 1 FROM walk w JOIN edges e ON e.src = w.country WHERE w.hops < 64)
 SELECT country, CAST(MIN(hops) AS INTEGER) AS hops FROM walk GROUP BY country
 """
+
+
+def normalized_route_counts(bookings: DataFrame) -> DataFrame:
+    """Route traffic after cleaning country spellings (trimmed, upper-cased).
+
+    Rows with both ends non-null; ``n_spellings`` is how many raw (origin,
+    destination) spellings merged into the cleaned route. Full country names
+    stay as names; only case and surrounding spaces are unified.
+    """
+    cleaned = bookings.where(F.col("origin").isNotNull() & F.col("destination").isNotNull()).select(
+        normalized_country("origin").alias("origin"),
+        normalized_country("destination").alias("destination"),
+        F.struct(F.col("origin"), F.col("destination")).alias("raw"),
+        "flight_id",
+    )
+    return cleaned.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("n_bookings"),
+        F.count_distinct("flight_id").alias("n_flights"),
+        F.count_distinct("raw").alias("n_spellings"),
+    )
+
+
+NORMALIZED_ROUTE_COUNTS_SQL = """
+SELECT upper(trim(origin)) AS origin, upper(trim(destination)) AS destination, COUNT(*) AS n_bookings,
+       COUNT(DISTINCT flight_id) AS n_flights, COUNT(DISTINCT (origin, destination)) AS n_spellings
+FROM flight_bookings WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY 1, 2
+"""

@@ -322,3 +322,11 @@ def longest_run_sql(spark, data_dir):
 
 def report_headers(spark, data_dir):
     return activity.frequent_flyers_report(_b(spark, data_dir), _p(spark, data_dir))
+
+
+def passenger_home_country(spark, data_dir):
+    return activity.passenger_home_country(_b(spark, data_dir))
+
+
+def normalized_route_counts(spark, data_dir):
+    return routes.normalized_route_counts(_b(spark, data_dir))

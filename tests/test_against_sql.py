@@ -78,6 +78,8 @@ CASES = {
     "longest_run_by_sequence": (lambda b, p, u: runs.longest_run_by_sequence(b), runs.LONGEST_RUN_BY_SEQUENCE_SQL),
     "passenger_itinerary": (lambda b, p, u: itinerary.passenger_itinerary(b), itinerary.PASSENGER_ITINERARY_SQL),
     "itinerary_breaks": (lambda b, p, u: itinerary.itinerary_breaks(b), itinerary.ITINERARY_BREAKS_SQL),
+    "passenger_home_country": (lambda b, p, u: activity.passenger_home_country(b), activity.PASSENGER_HOME_COUNTRY_SQL),
+    "normalized_route_counts": (lambda b, p, u: routes.normalized_route_counts(b), routes.NORMALIZED_ROUTE_COUNTS_SQL),
     "longest_run_sql": (lambda b, p, u: runs.longest_run_sql(b), runs.LONGEST_RUN_BY_DAY_SQL),
     "report_headers": (lambda b, p, u: activity.frequent_flyers_report(b, p), activity.FREQUENT_FLYERS_REPORT_SQL),
     "passenger_upsert": (lambda b, p, u: register.apply_passenger_changes(p, u), register.PASSENGER_UPSERT_SQL),
