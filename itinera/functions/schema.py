@@ -53,11 +53,11 @@ def parse_iso_date(col: Column | str) -> Column:
     return F.try_to_date(F.col(col) if isinstance(col, str) else col, "yyyy-MM-dd")
 
 
-def _typed(col: Column, data_type: T.DataType) -> Column:
+def _typed(col: Column, data_type: T.DataType, source_type: T.DataType) -> Column:
     if isinstance(data_type, T.DateType):
-        return F.when(col.isNull(), F.lit(None).cast("date")).otherwise(
-            parse_iso_date(col.cast("string"))
-        )
+        if isinstance(source_type, (T.TimestampType, T.TimestampNTZType)):
+            return F.to_date(col)
+        return parse_iso_date(col.cast("string"))
     return col.cast(data_type)
 
 
@@ -84,7 +84,7 @@ def conform(df: DataFrame, schema: T.StructType, source_names: dict[str, str] |
         if source_type == field.dataType:
             cols.append(F.col(src).alias(field.name))
         else:
-            cols.append(_typed(F.col(src), field.dataType).alias(field.name))
+            cols.append(_typed(F.col(src), field.dataType, source_type).alias(field.name))
     return df.select(*cols)
 
 

@@ -168,3 +168,19 @@ def test_schema_is_declared(spark):
     assert [f.name for f in BOOKING_SCHEMA.fields] == [
         "passenger_id", "flight_id", "origin", "destination", "flight_date"
     ]
+
+
+def test_conform_accepts_typed_and_text_dates(spark):
+    from itinera.functions.schema import conform_bookings
+
+    text = spark.createDataFrame(
+        [("1", "7", "FR", "DE", "2017-03-04"), ("2", "8", "FR", "DE", "junk"), ("3", "9", None, "DE", None)],
+        "passengerId string, flightId string, `from` string, `to` string, date string",
+    )
+    got = [tuple(r) for r in conform_bookings(text).orderBy("passenger_id").collect()]
+    assert got == [(1, 7, "FR", "DE", dt.date(2017, 3, 4)), (2, 8, "FR", "DE", None), (3, 9, None, "DE", None)]
+    stamped = spark.createDataFrame(
+        [(1, 7, "FR", "DE", dt.datetime(2017, 3, 4, 0, 0))],
+        "passengerId int, flightId long, `from` string, `to` string, date timestamp",
+    )
+    assert [tuple(r) for r in conform_bookings(stamped).collect()] == [(1, 7, "FR", "DE", dt.date(2017, 3, 4))]
