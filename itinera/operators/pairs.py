@@ -122,7 +122,12 @@ def weighted_pair_rows(
     if hot is None:
         hot = hot_groups(weights, group_keys, hot_group_size)
     tagged = weights.join(hot, group_keys, "left")
-    ordinary = tagged.where(F.col("n_salts").isNull())
+    # The self-join multiplies rows (m passengers give m(m-1)/2 pairs), so its
+    # input keeps the session's full partition count rather than being
+    # coalesced by its own small size; hot groups are salted, so no partition
+    # holds more than HOT_GROUP_SIZE passengers of one group.
+    n_parts = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordinary = tagged.where(F.col("n_salts").isNull()).repartition(n_parts, *group_keys)
     in_hot = tagged.where(F.col("n_salts").isNotNull())
     plain = _pair_join(ordinary, ordinary, group_keys, carry)
     salted = _pair_join(
