@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.functions.columns import HOME, is_country_code, month_of, normalized_country, year_of
+from itinera.session import Materializer
 
 
 def route_counts(bookings: DataFrame) -> DataFrame:
@@ -169,37 +170,35 @@ def country_hops(bookings: DataFrame, start: str = HOME, max_hops: int | None =
     """Fewest legs from ``start`` to every reachable country over seen routes.
 
     Breadth-first search as repeated joins: the distinct route table (bounded
-    by country spellings squared) is the edge list, each round joins the
-    frontier to it and keeps countries not reached before. Stops when the
-    frontier is empty, so the answer does not depend on a round limit unless
-    ``max_hops`` is given.
+    by country spellings squared) is the edge list; each round joins the
+    newest frontier to it, keeps countries not reached before and writes the
+    reached table to the shared checkpoint folder, which cuts the lineage.
+    Stops when a round reaches nothing new, so the answer does not depend on a
+    round limit unless ``max_hops`` is given.
     """
     spark = bookings.sparkSession
-    edges = (
+    store = Materializer(spark, "country-hops", keep=2)
+    edges = store.put(
         bookings.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
         .select(F.col("origin").alias("src"), F.col("destination").alias("dst"))
-        .distinct()
-        .cache()
+        .distinct(),
+        pinned=True,
     )
-    reached = spark.createDataFrame([(start, 0)], "country string, hops int")
-    frontier = reached
+    reached = store.put(spark.createDataFrame([(start, 0)], "country string, hops int"))
     hops = 0
     while max_hops is None or hops < max_hops:
-        hops += 1
-        nxt = (
+        frontier = reached.where(F.col("hops") == hops)
+        found = (
             frontier.join(edges, frontier["country"] == edges["src"])
             .select(F.col("dst").alias("country"))
             .distinct()
-            .join(reached, "country", "left_anti")
-            .withColumn("hops", F.lit(hops))
-            .cache()
+            .join(reached.select("country"), "country", "left_anti")
+            .withColumn("hops", F.lit(hops + 1))
         )
-        if nxt.isEmpty():
-            nxt.unpersist()
+        reached = store.put(reached.unionByName(found))
+        hops += 1
+        if reached.where(F.col("hops") == hops).isEmpty():
             break
-        reached = reached.unionByName(nxt).cache()
-        frontier = nxt
-    edges.unpersist()
     return reached
 
 
