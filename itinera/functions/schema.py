@@ -53,11 +53,17 @@ def parse_iso_date(col: Column | str) -> Column:
     return F.try_to_date(F.col(col) if isinstance(col, str) else col, "yyyy-MM-dd")
 
 
-def _typed(col: Column, data_type: T.DataType, source_type: T.DataType) -> Column:
+def _typed(col: Column, data_type: T.DataType, source_type: T.DataType, name: str) -> Column:
     if isinstance(data_type, T.DateType):
         if isinstance(source_type, (T.TimestampType, T.TimestampNTZType)):
             return F.to_date(col)
         return parse_iso_date(col.cast("string"))
+    if isinstance(data_type, T.IntegralType):
+        # Fail on a value that is not an integer whatever the session's ANSI setting.
+        value = col.try_cast(data_type)
+        return F.when(col.isNotNull() & value.isNull(), F.raise_error(
+            F.concat(F.lit(f"{name}: not an integer: "), col.cast("string"))
+        )).otherwise(value)
     return col.cast(data_type)
 
 
@@ -65,8 +71,8 @@ def conform(df: DataFrame, schema: T.StructType, source_names: dict[str, str] |
     """Select ``schema``'s columns from ``df`` by name and cast them.
 
     ``source_names`` maps source column names to schema names; a column may be
-    found under either name. Integer casts run under ANSI rules, so text that is
-    not an integer raises at execution rather than loading as null. Dates are
+    found under either name. Text that is not an integer raises at execution
+    rather than loading as null, whatever the session's ANSI setting. Dates are
     parsed from ``yyyy-MM-dd`` text (or kept when already dates); unparseable
     date text becomes null, so one bad date does not fail a whole load.
     """
@@ -84,7 +90,7 @@ def conform(df: DataFrame, schema: T.StructType, source_names: dict[str, str] |
         if source_type == field.dataType:
             cols.append(F.col(src).alias(field.name))
         else:
-            cols.append(_typed(F.col(src), field.dataType, source_type).alias(field.name))
+            cols.append(_typed(F.col(src), field.dataType, source_type, src).alias(field.name))
     return df.select(*cols)
 
 

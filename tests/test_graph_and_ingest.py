@@ -184,3 +184,17 @@ def test_conform_accepts_typed_and_text_dates(spark):
         "passengerId int, flightId long, `from` string, `to` string, date timestamp",
     )
     assert [tuple(r) for r in conform_bookings(stamped).collect()] == [(1, 7, "FR", "DE", dt.date(2017, 3, 4))]
+
+
+def test_bad_id_fails_without_ansi(spark):
+    from itinera.functions.schema import conform_bookings
+
+    bad = spark.createDataFrame([("x1", "7", "FR", "DE", "2017-01-01")],
+                                "passengerId string, flightId string, `from` string, `to` string, date string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="not an integer"):
+            conform_bookings(bad).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
