@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.sources.raw_lines import classify_lines, lines_of_files, rejected_lines, valid_bookings
-from itinera.streaming.feed import _per_batch_writer, _run
+from itinera.streaming.feed import per_batch_writer, run_stream
 
 
 def landing_files(spark: SparkSession, landing_dir: str, name_segments: int = 2, files_per_batch: int = 100) -> DataFrame:
@@ -47,7 +47,7 @@ def run_landing_ingest(
 ) -> None:
     """Ingest every landing file not processed before, then stop (or keep running)."""
     classified = classify_lines(lines_of_files(landing_files(spark, landing_dir, name_segments)))
-    writer = _per_batch_writer(
+    writer = per_batch_writer(
         {"valid": (bookings_path, valid_bookings), "rejected": (quarantine_path, rejected_lines)}
     )
-    _run(classified.writeStream.foreachBatch(writer), checkpoint_dir, "append", available_now)
+    run_stream(classified.writeStream.foreachBatch(writer), checkpoint_dir, "append", available_now)
