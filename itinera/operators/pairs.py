@@ -141,6 +141,13 @@ def weighted_pair_rows(
     return plain.unionByName(salted)
 
 
+def _flight_hot_list(bookings: DataFrame, hot_group_size: int | None) -> DataFrame | None:
+    """Hot flights estimated straight from the bookings (one sketch per flight)."""
+    if not hot_group_size:
+        return None
+    return hot_groups(bookings.where(F.col("flight_id").isNotNull()), ["flight_id"], hot_group_size)
+
+
 def _ordered(pairs: DataFrame, measure: str = "n_together") -> DataFrame:
     return pairs.orderBy(F.desc(measure), F.asc("passenger_1_id"), F.asc("passenger_2_id"))
 
@@ -155,8 +162,9 @@ def co_passenger_pairs(bookings: DataFrame, hot_group_size: int | None = HOT_GRO
     are regenerated from the weights so the join itself stays one row per
     (flight, passenger pair).
     """
-    hot = hot_groups(bookings.where(F.col("flight_id").isNotNull()), ["flight_id"], hot_group_size or 1)
-    rows = weighted_pair_rows(flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=hot)
+    rows = weighted_pair_rows(
+        flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=_flight_hot_list(bookings, hot_group_size)
+    )
     return rows.select(
         "passenger_1_id",
         "passenger_2_id",
@@ -174,8 +182,9 @@ FROM flight_bookings a JOIN flight_bookings b
 
 def pair_counts(bookings: DataFrame, hot_group_size: int | None = HOT_GROUP_SIZE) -> DataFrame:
     """Shared-flight count of every pair of distinct passengers, no threshold."""
-    hot = hot_groups(bookings.where(F.col("flight_id").isNotNull()), ["flight_id"], hot_group_size or 1)
-    rows = weighted_pair_rows(flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=hot)
+    rows = weighted_pair_rows(
+        flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=_flight_hot_list(bookings, hot_group_size)
+    )
     return rows.groupBy(*PAIR_COLUMNS).agg(F.sum("w").alias("n_together"))
 
 
