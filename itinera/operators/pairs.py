@@ -162,9 +162,8 @@ def co_passenger_pairs(bookings: DataFrame, hot_group_size: int | None = HOT_GRO
     are regenerated from the weights so the join itself stays one row per
     (flight, passenger pair).
     """
-    rows = weighted_pair_rows(
-        flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=_flight_hot_list(bookings, hot_group_size)
-    )
+    hot = _flight_hot_list(bookings, hot_group_size)
+    rows = weighted_pair_rows(flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=hot)
     return rows.select(
         "passenger_1_id",
         "passenger_2_id",
@@ -182,9 +181,8 @@ FROM flight_bookings a JOIN flight_bookings b
 
 def pair_counts(bookings: DataFrame, hot_group_size: int | None = HOT_GROUP_SIZE) -> DataFrame:
     """Shared-flight count of every pair of distinct passengers, no threshold."""
-    rows = weighted_pair_rows(
-        flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=_flight_hot_list(bookings, hot_group_size)
-    )
+    hot = _flight_hot_list(bookings, hot_group_size)
+    rows = weighted_pair_rows(flight_weights(bookings), ["flight_id"], hot_group_size=hot_group_size, hot=hot)
     return rows.groupBy(*PAIR_COLUMNS).agg(F.sum("w").alias("n_together"))
 
 
