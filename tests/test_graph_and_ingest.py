@@ -198,3 +198,42 @@ def test_bad_id_fails_without_ansi(spark):
             conform_bookings(bad).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_raw_lines_random_files_match_reference(spark):
+    # made up for the test: randomly generated, partly malformed CSV landing files
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    columns = ["passengerId", "flightId", "from", "to", "date"]
+    text = st.text(alphabet="ABCDÉüxyz -", max_size=6)
+    quoted = text.map(lambda t: f'"{t}, {t}"')
+    field_id = st.one_of(st.integers(0, 10**12).map(str), st.sampled_from(["", "x1", "-", "12a", "+7"]))
+    field_date = st.one_of(
+        st.dates(dt.date(1990, 1, 1), dt.date(2030, 12, 31)).map(lambda d: d.isoformat()),
+        st.sampled_from(["2017-02-30", "2017-3-4", "04/03/2017", "", "junk", "2017-03-04 10:00"]),
+    )
+    line = st.fixed_dictionaries(
+        {"passengerId": field_id, "flightId": field_id, "from": st.one_of(text, quoted),
+         "to": st.one_of(text, quoted), "date": field_date}
+    )
+    file_strategy = st.tuples(
+        st.permutations(columns),
+        st.lists(st.tuples(line, st.integers(-1, 1), st.booleans()), min_size=1, max_size=6),
+    )
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(file_strategy, min_size=1, max_size=3))
+    def check(files):
+        rows = []
+        for i, (order, lines) in enumerate(files):
+            name = f"f{i}.csv"
+            rows.append((name, 1, ",".join(order)))
+            for n, (values, width, cr) in enumerate(lines, start=2):
+                fields = [values[c] for c in order]
+                fields = fields[:-1] if width < 0 else fields + ["extra"] if width > 0 else fields
+                rows.append((name, n, ",".join(fields) + ("\r" if cr else "")))
+        df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+        _check_parse(df, rows)
+
+    check()
