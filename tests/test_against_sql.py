@@ -120,3 +120,31 @@ def test_partitioned_write_prunes_months(spark, inputs, duck, tmp_path):
     assert "PartitionFilters" in plan and "year" in plan
     expected = b.where("year(flight_date) = 2017 AND month(flight_date) = 3")
     assert spark_rows(month) == spark_rows(expected)
+
+
+SORT_MERGE_CASES = [
+    "pair_counts", "pair_counts_salted", "flown_together_in_range", "pair_shared_span", "top_companions",
+    "travel_trios", "flown_together_rolling", "visit_run_ids", "longest_run_by_day", "longest_run_by_sequence",
+    "passenger_itinerary", "passenger_history", "passenger_upsert", "named_flight_counts", "flyer_rank",
+    "orphan_bookings",
+]
+
+
+@pytest.fixture()
+def sort_merge_only(spark):
+    keys = ["spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", SORT_MERGE_CASES)
+def test_matches_reference_sql_with_sort_merge_joins(name, inputs, duck, sort_merge_only):
+    build, sql = CASES[name]
+    got = build(*inputs)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or name == "flyer_rank"
+    assert spark_rows(got) == duck_rows(duck, sql)[1]
