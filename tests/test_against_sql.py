@@ -148,3 +148,25 @@ def test_matches_reference_sql_with_sort_merge_joins(name, inputs, duck, sort_me
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan or name == "flyer_rank"
     assert spark_rows(got) == duck_rows(duck, sql)[1]
+
+
+def test_approximate_queries_within_their_bounds(inputs, duck):
+    b = inputs[0]
+    exact = dict(duck.sql(
+        "SELECT CAST(month(flight_date) AS INTEGER), COUNT(DISTINCT passenger_id) FROM flight_bookings GROUP BY 1"
+    ).fetchall())
+    approx = {r.month: r.n_passengers for r in activity.approx_passengers_per_month(b).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[m] - n) <= 0.05 * n for m, n in exact.items())
+
+    loads = sorted(r[0] for r in duck.sql(
+        "SELECT COUNT(*) FROM flight_bookings WHERE flight_id IS NOT NULL GROUP BY flight_id").fetchall())
+    for r in activity.approx_flight_load_quantiles(b).collect():
+        ranks = [i + 1 for i, v in enumerate(loads) if v == r.value]
+        assert ranks and min(abs(k - r.q * len(loads)) for k in ranks) <= 0.01 * len(loads) + 1
+
+    true = {(r[0], r[1]): r[2] for r in pairs.pair_counts(b).collect()}
+    total = sum(true.values())
+    got = {(r[0], r[1]): r[2] for r in pairs.approx_pair_counts(b).collect()}
+    assert {k for k, v in true.items() if v > 10} <= set(got)
+    assert all(3 < true[k] <= v <= true[k] + 0.0001 * total for k, v in got.items())
