@@ -46,10 +46,10 @@ def _listing(spans: Column) -> Column:
 def span_digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Per document: pattern matches by kind, their digest, and all spans as text."""
     base = F.filter("spans", lambda s: s["base"])
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
-        for kind in kinds
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *counts, F.sha2(_listing(base), 256).alias("base_sha256"), _listing(F.col("spans")).alias("spans")
+        "doc_id", *map(count, kinds), F.sha2(_listing(base), 256).alias("base_sha256"), _listing(F.col("spans")).alias("spans")
     )

@@ -11,7 +11,7 @@ two neighbouring tokens can stand side by side depends on these two alone.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -86,10 +86,11 @@ def halves(text: str, leaf_chars: int) -> list[str]:
     return halves(text[:middle], leaf_chars) + halves(text[middle:], leaf_chars)
 
 
-def _lists(rows: list[list[int]]) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    values = np.fromiter((t for r in rows for t in r), np.int32, offsets[-1])
-    return pa.ListArray.from_arrays(offsets, values)
+def _lists(rows: Iterable[np.ndarray | list[int]]) -> pa.ListArray:
+    """An Arrow column of id lists; each row is packed as soon as it is made."""
+    packed = [np.asarray(r, np.int32) for r in rows]
+    offsets = np.concatenate([[0], np.cumsum([len(r) for r in packed])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *packed]))
 
 
 def _encode_column(ranks: Broadcast, text: Column) -> Column:
@@ -97,7 +98,7 @@ def _encode_column(ranks: Broadcast, text: Column) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks.value)
         for texts in batches:
-            yield _lists([encode_text(codec, t or "") for t in texts.to_pylist()])
+            yield _lists(encode_text(codec, t.as_py() or "") for t in texts)
 
     return encode(text)
 
@@ -121,7 +122,7 @@ def encode(docs: DataFrame, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> DataF
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
         for rows in batches:
-            yield _lists([join_tree(codec, leaves) for leaves in rows.to_pylist()])
+            yield _lists(join_tree(codec, leaves.as_py()) for leaves in rows)
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.where(long_text).select(F.monotonically_increasing_id().alias("row_id"), row)
