@@ -6,7 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itinera.llm import language, personal_data, secrets, tokens
+from itinera.llm import fingerprints, language, licenses, personal_data, secrets, tokens, url_rules
+
+#: The crawl's URL rules: host, path prefix and verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +41,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def secret_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Find secrets in every document."""
     return secrets.secret_digests(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the licence notices in every document."""
+    return licenses.document_licenses(_table(spark, folder, "documents"))
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited copy of it, and compare them."""
+    return fingerprints.edited_likeness(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the url of every page by the crawl's rules."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = url_rules.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
