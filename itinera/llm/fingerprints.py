@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.llm.ranges import range_of
+from itinera.session import Materializer
 
 SAMPLES = 24
 #: Groups of neighbouring ids for finding each document's successor.
@@ -99,7 +100,8 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
         *[F.max(F.when(F.col("edited") == e, F.col("fingerprint"))).alias(n) for e, n in ((False, "fingerprint"), (True, "edited_fingerprint"))]
     )
     rows = pairs.select("doc_id", "n_chars", "next_id", F.sha2("edited", 256).alias("edited_sha256")).join(prints, "doc_id", "left")
-    rows = rows.fillna("", ["fingerprint", "edited_fingerprint"])
+    # Each document is fingerprinted once, and met again below as another's successor.
+    rows = Materializer(docs.sparkSession, "fingerprints").put(rows.fillna("", ["fingerprint", "edited_fingerprint"]))
     after = rows.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return rows.join(after, "next_id", "left").select(
         "doc_id",

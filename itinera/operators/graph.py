@@ -33,43 +33,38 @@ def _directed(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return edges.select(*cols).unionByName(edges.select(*rev))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and stay inside the component, and pointer
-    jumping halves label chains, so rounds grow with the log of the diameter.
-    The loop stops when no label changes, so the answer never depends on a
-    round limit. Each round's labels are written to the shared folder, which
-    cuts the lineage; the result is a table read back from there.
+def label_components(links: DataFrame) -> DataFrame:
+    """Label every node of undirected links (a, b) with the smallest node of its component.
+
+    Rounds of two steps, each a join and an aggregation by node. In the first,
+    a node links its larger neighbours to the smallest node that it sees; in the
+    second, its smaller ones and itself. Components shrink to stars around their
+    smallest node in a number of rounds that grows with the logarithm of the
+    graph's size, however nodes are numbered. The loop ends when a round changes
+    nothing. Returns (node, label); nodes without a link to another have no row.
     """
-    spark = edges.sparkSession
-    store = Materializer(spark, "components", keep=2)
-    directed = store.put(_directed(edges), pinned=True)
-    labels = store.put(
-        directed.groupBy(F.col("src").alias("node"))
-        .agg(F.min("dst").alias("m"))
-        .select("node", F.least("node", "m").alias("label"))
-    )
-    for _ in range(max_rounds):
-        nbr = (
-            directed.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("nbr_label"))
-        )
-        hop = labels.join(nbr, "node").select("node", F.least("label", "nbr_label").alias("label"))
-        jump = hop.alias("a").join(hop.alias("b"), F.col("a.label") == F.col("b.node"))
-        new = jump.select(
-            F.col("a.node").alias("node"),
-            F.least("a.label", "b.label").alias("label"),
-            F.col("a.label").alias("hop_label"),
-        ).join(labels.withColumnRenamed("label", "old"), "node")
-        new = store.put(new.select("node", "label", (F.col("label") != F.col("old")).alias("changed")))
-        labels = new.select("node", "label")
-        if new.where("changed").isEmpty():
+    store = Materializer(links.sparkSession, "components")
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    before = None
+    while True:
+        links = store.put(links)
+        figures = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if figures == before:
             break
-    return labels
+        before = figures
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = links.groupBy("a").agg(F.min("b").alias("least"))
+        passed_on = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = passed_on.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every passenger with the smallest id of its connected component."""
+    return label_components(edges.select(F.col("passenger_1_id").alias("a"), F.col("passenger_2_id").alias("b")))
 
 
 def co_travel_components(bookings: DataFrame, more_than: int = 3) -> DataFrame:
