@@ -95,9 +95,12 @@ def train(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS, rounds: int = 300, p
     the smallest hashes, without those that hold a template's words.
     """
     lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''")
-    hashed = lines.select(F.xxhash64("line").alias("h"), F.substring("line", 1, 2000).alias("line"))
+    hashed = lines.withColumn("h", F.xxhash64("line"))
+    # First the hashes alone, then the lines they belong to.
+    last = hashed.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    chosen = hashed.where(F.col("h") <= F.lit(last)) if last is not None else hashed.limit(0)
+    drawn = [r.line for r in chosen.groupBy("h").agg(F.first(F.substring("line", 1, 2000)).alias("line")).orderBy("h").collect()]
     known = [_terms(n) for notices in TEMPLATES.values() for n in notices]
-    drawn = [r.line for r in hashed.distinct().orderBy("h").limit(sample).collect()]
     background = [p for p in drawn if all(len(_terms(p) & t) < 0.5 * len(t) for t in known)]
     rows = _labelled(background)
     classes = [UNKNOWN, *TEMPLATES]
