@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itinera.llm import fingerprints, language, licenses, personal_data, secrets, tokens, url_rules
+from itinera.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    licenses,
+    personal_data,
+    secrets,
+    tokens,
+    url_rules,
+)
+from itinera.llm import near_duplicates as near
 
 #: The crawl's URL rules: host, path prefix and verdict.
 URL_RULES = [
@@ -58,3 +68,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     judged = url_rules.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold most of a benchmark item."""
+    return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-duplicate documents."""
+    return near.near_duplicates(_table(spark, folder, "documents"))

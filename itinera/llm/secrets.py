@@ -103,7 +103,9 @@ def ordinary_words(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words
     Documents and words with the smallest hashes are taken, so every run learns the same.
     """
     clean = docs.where("text is not null and not text rlike '[0-9a-f]{24}|AKIA[A-Z0-9]{16}|[=+/]'")
-    sample = clean.select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(sample_docs)
+    hashed = clean.select("text", F.xxhash64("text").alias("h"))
+    last = hashed.select("h").distinct().orderBy("h").limit(sample_docs).agg(F.max("h")).first()[0]
+    sample = hashed.where(F.col("h") <= F.lit(last)) if last is not None else hashed.limit(0)
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9_-]{4,32}"), F.lit(0))).alias("word"))
     return [r.word for r in words.distinct().orderBy(F.xxhash64("word"), "word").limit(sample_words).collect()]
 
