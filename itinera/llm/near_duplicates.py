@@ -199,7 +199,8 @@ def _with_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 columns = [block.column("doc_id"), pa.array(signatures, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "signature", "shingles"])
 
-    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    # The list of ids grows with the corpus, so it is joined alike at every size and never broadcast.
+    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
     return chosen.mapInArrow(sets_of, "doc_id long, signature binary, shingles binary")
 
 
