@@ -12,6 +12,7 @@ from itinera.llm import (
     language,
     licenses,
     personal_data,
+    repeated_passages,
     secrets,
     tokens,
     url_rules,
@@ -78,3 +79,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents."""
     return near.near_duplicates(_table(spark, folder, "documents"))
+
+
+def passage_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages that an earlier document has from every document."""
+    return repeated_passages.passage_digests(_table(spark, folder, "documents"))
