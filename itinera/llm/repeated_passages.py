@@ -130,6 +130,8 @@ def _repeated_segments(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch):
+                if block.column("anchors").null_count == block.num_rows:
+                    continue
                 owner, start, count, anchor, words = _segments(block)
                 keep = np.isin(anchor.view(np.int64), block.column("anchors").flatten().to_numpy())
                 owner, start, count, anchor = owner[keep], start[keep], count[keep], anchor[keep]
@@ -139,13 +141,14 @@ def _repeated_segments(docs: DataFrame) -> DataFrame:
                 columns = [block.column("doc_id").take(pa.array(owner)), pa.array(start), pa.array(anchor.view(np.int64)), pa.array(pieces, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "anchor", "words"])
 
-    chosen = docs.join(wanted.hint("merge"), "doc_id")
+    # An outer join, as for the result, so that Spark shuffles the texts once for both.
+    chosen = docs.join(wanted.hint("merge"), "doc_id", "left")
     return chosen.mapInArrow(cut, "doc_id long, start long, anchor long, words binary")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Per document the first words of all windows that a smaller doc_id also has, as ``starts``."""
-    docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select("doc_id", "text")
     shards = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS
     segments = _repeated_segments(docs)
     distinct = segments.groupBy("anchor", "words").agg(F.min("doc_id").alias("doc_id"))
