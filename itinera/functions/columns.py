@@ -31,12 +31,12 @@ def home_flag(country: Column | str, home: str = HOME) -> Column:
 
 def normalized_country(country: Column | str) -> Column:
     """Trim white space and upper-case with Unicode rules (full names stay names)."""
-    return F.upper(F.trim(col(country)))
+    return F.upper(F.regexp_replace(col(country), r"(?U)\A\s+|\s+\z", ""))
 
 
 def is_country_code(normalized: Column | str) -> Column:
     """True when the text is exactly two letters A to Z."""
-    return col(normalized).rlike("^[A-Z]{2}$")
+    return col(normalized).rlike(r"\A[A-Z]{2}\z")
 
 
 def iso_text(d) -> Column:

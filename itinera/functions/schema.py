@@ -61,7 +61,10 @@ def _typed(col: Column, data_type: T.DataType, source_type: T.DataType, name: st
     if isinstance(data_type, T.IntegralType):
         # Fail on a value that is not an integer whatever the session's ANSI setting.
         value = col.try_cast(data_type)
-        return F.when(col.isNotNull() & value.isNull(), F.raise_error(
+        lost = value.isNull()
+        if isinstance(source_type, (T.FractionalType, T.DecimalType)):
+            lost = lost | (value.cast(source_type) != col)
+        return F.when(col.isNotNull() & lost, F.raise_error(
             F.concat(F.lit(f"{name}: not an integer: "), col.cast("string"))
         )).otherwise(value)
     return col.cast(data_type)

@@ -157,7 +157,7 @@ def flyer_rank(bookings: DataFrame) -> DataFrame:
     A dense rank is the position of the passenger's count among the *distinct*
     counts. Distinct counts are few: d distinct positive counts sum to at most
     the row count N, so d <= sqrt(2N) (about 1.4 million at 10^12 rows). Only
-    that small table is ranked in one ordered window and broadcast back, so the
+    that small table is ranked in one ordered window and joined back, so the
     passengers themselves are never funnelled through a single task.
     """
     counts = booking_counts(bookings)
@@ -166,7 +166,7 @@ def flyer_rank(bookings: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_flights"))))
     )
-    return counts.join(F.broadcast(ranks), "n_flights").select("passenger_id", "n_flights", "rank")
+    return counts.join(ranks, "n_flights").select("passenger_id", "n_flights", "rank")
 
 
 FLYER_RANK_SQL = """

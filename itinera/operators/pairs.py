@@ -186,6 +186,11 @@ def pair_counts(bookings: DataFrame, hot_group_size: int | None = HOT_GROUP_SIZE
     return rows.groupBy(*PAIR_COLUMNS).agg(F.sum("w").alias("n_together"))
 
 
+def ranked_pair_counts(bookings: DataFrame) -> DataFrame:
+    """Every pair's shared-flight count, largest first, then by ids."""
+    return _ordered(pair_counts(bookings))
+
+
 PAIR_COUNTS_SQL = """
 SELECT a.passenger_id AS passenger_1_id, b.passenger_id AS passenger_2_id, COUNT(*) AS n_together
 FROM flight_bookings a JOIN flight_bookings b

@@ -159,7 +159,7 @@ def co_passenger_pairs(spark, data_dir):
 
 
 def pair_counts(spark, data_dir):
-    return pairs.pair_counts(_b(spark, data_dir))
+    return pairs.ranked_pair_counts(_b(spark, data_dir))
 
 
 def flown_together(spark, data_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import csv
 import datetime as dt
 import re
@@ -237,3 +239,24 @@ def test_raw_lines_random_files_match_reference(spark):
         _check_parse(df, rows)
 
     check()
+
+
+def test_components_converge_quickly_on_any_numbering(spark, monkeypatch):
+    """A long path with shuffled ids and a few random groups, against union-find."""
+    rng = random.Random(1)
+    ids = rng.sample(range(10**6), 1300)
+    links = list(zip(ids[:999], ids[1:1000], strict=True)) + [tuple(rng.sample(ids[1000:], 2)) for _ in range(200)]
+    parent = {i: i for link in links for i in link}
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for a, b in links:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    rounds, put = [], graph.Materializer.put
+    monkeypatch.setattr(graph.Materializer, "put", lambda *a, **k: rounds.append(1) or put(*a, **k))
+    labels = dict(spark_rows(graph.label_components(spark.createDataFrame(links, "a long, b long"))))
+    assert labels == {i: root(i) for i in parent} and len(rounds) <= 30

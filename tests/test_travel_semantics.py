@@ -9,7 +9,8 @@ import datetime as dt
 
 import pytest
 
-from itinera.functions.schema import BOOKING_SCHEMA, PASSENGER_SCHEMA
+from itinera.functions.columns import is_country_code, normalized_country
+from itinera.functions.schema import BOOKING_SCHEMA, PASSENGER_SCHEMA, conform
 from itinera.operators import activity, pairs, runs
 from tests.helpers import ordered_rows
 
@@ -17,21 +18,12 @@ D = dt.date
 
 # One row per flight: (flight, origin, destination, date, passengers on it).
 SMALL_FLIGHTS = [
-    (101, "UK", "FR", D(2017, 1, 15), [1]),
-    (102, "FR", "DE", D(2017, 2, 20), [1]),
-    (103, "DE", "IT", D(2017, 3, 10), [1]),
-    (104, "IT", "UK", D(2017, 4, 5), [1]),
-    (105, "UK", "ES", D(2017, 5, 15), [1]),
-    (106, "ES", "UK", D(2017, 6, 20), [1]),
-    (201, "FR", "DE", D(2017, 1, 10), [2]),
-    (202, "DE", "IT", D(2017, 2, 15), [2]),
-    (203, "IT", "ES", D(2017, 3, 20), [2]),
-    (301, "UK", "UK", D(2017, 1, 5), [3]),
-    (302, "UK", "UK", D(2017, 2, 10), [3]),
-    (401, "UK", "FR", D(2017, 1, 15), [4, 5, 6, 7]),
-    (402, "FR", "DE", D(2017, 2, 20), [4, 5, 6, 7]),
-    (403, "DE", "IT", D(2017, 3, 10), [4, 5]),
-    (404, "IT", "UK", D(2017, 4, 5), [4, 5]),
+    (31, "UK", "NO", D(2018, 3, 2), [11, 12, 13]),
+    (32, "NO", "SE", D(2018, 3, 9), [11, 12]),
+    (33, "SE", "UK", D(2018, 4, 1), [11, 12]),
+    (34, "UK", "PT", D(2018, 7, 21), [11, 12, 14]),
+    (35, "PT", "MA", D(2018, 7, 30), [12, 14]),
+    (36, "IT", "GR", D(2018, 7, 30), [15]),
 ]
 
 
@@ -39,40 +31,40 @@ SMALL_FLIGHTS = [
 def small(spark):
     rows = [(p, f, o, d, day) for f, o, d, day, ps in SMALL_FLIGHTS for p in ps]
     bookings = spark.createDataFrame(rows, BOOKING_SCHEMA)
-    names = spark.createDataFrame([(i, f"Given{i}", f"Family{i}") for i in range(1, 8)], PASSENGER_SCHEMA)
+    names = spark.createDataFrame([(i, f"Given{i}", f"Family{i}") for i in range(11, 16)], PASSENGER_SCHEMA)
     return bookings, names
 
 
 def test_flights_and_bookings_per_month(small):
     b, _ = small
-    assert ordered_rows(activity.flights_per_month(b)) == [(1, 4), (2, 4), (3, 3), (4, 2), (5, 1), (6, 1)]
-    assert ordered_rows(activity.bookings_per_month(b)) == [(1, 7), (2, 7), (3, 4), (4, 3), (5, 1), (6, 1)]
+    assert ordered_rows(activity.flights_per_month(b)) == [(3, 2), (4, 1), (7, 3)]
+    assert ordered_rows(activity.bookings_per_month(b)) == [(3, 5), (4, 2), (7, 6)]
 
 
 def test_frequent_flyers_order(small):
     b, p = small
     got = [(r[0], r[1]) for r in ordered_rows(activity.frequent_flyers(b, p))]
-    assert got == [(1, 6), (4, 4), (5, 4), (2, 3), (3, 2), (6, 2), (7, 2)]
+    assert got == [(12, 5), (11, 4), (14, 2), (13, 1), (15, 1)]
 
 
 def test_longest_runs_both_cuts(small):
     b, _ = small
-    by_day = dict(ordered_rows(runs.longest_run_by_day(b)))
-    by_seq = dict(ordered_rows(runs.longest_run_by_sequence(b)))
-    assert [by_day[i] for i in range(1, 8)] == [3, 4, -1, 3, 3, 2, 2]
-    assert [by_seq[i] for i in range(1, 8)] == [3, 4, 0, 3, 3, 2, 2]
+    want = {11: 2, 12: 2, 13: 1, 14: 2, 15: 2}
+    assert dict(ordered_rows(runs.longest_run_by_day(b))) == want
+    assert dict(ordered_rows(runs.longest_run_by_sequence(b))) == want
 
 
 def test_pairs_thresholds(small):
     b, _ = small
-    assert ordered_rows(pairs.flown_together(b, 3)) == [(4, 5, 4)]
-    assert ordered_rows(pairs.flown_together(b, 2)) == [(4, 5, 4)]
-    jan_feb = ordered_rows(pairs.flown_together_in_range(b, 2, D(2017, 1, 1), D(2017, 2, 28)))
-    assert sorted(r[:3] for r in jan_feb) == [(a, c, 2) for a in range(4, 8) for c in range(a + 1, 8)]
-    assert all(r[3:] == ("2017-01-01", "2017-02-28") for r in jan_feb)
-    mar_apr = ordered_rows(pairs.flown_together_in_range(b, 2, D(2017, 3, 1), D(2017, 4, 30)))
-    assert mar_apr == [(4, 5, 2, "2017-03-01", "2017-04-30")]
-    assert ordered_rows(pairs.flown_together_in_range(b, 1, D(2017, 4, 30), D(2017, 3, 1))) == []
+    assert ordered_rows(pairs.flown_together(b, 3)) == [(11, 12, 4)]
+    assert ordered_rows(pairs.flown_together(b, 1)) == [(11, 12, 4), (12, 14, 2)]
+    counts = [(11, 12, 4), (12, 14, 2), (11, 13, 1), (11, 14, 1), (12, 13, 1)]
+    assert ordered_rows(pairs.ranked_pair_counts(b)) == counts
+    march = ordered_rows(pairs.flown_together_in_range(b, 1, D(2018, 3, 1), D(2018, 3, 31)))
+    assert march == [(*pair, "2018-03-01", "2018-03-31") for pair in [(11, 12, 2), (11, 13, 1), (12, 13, 1)]]
+    one_day = ordered_rows(pairs.flown_together_in_range(b, 1, D(2018, 7, 30), D(2018, 7, 30)))
+    assert one_day == [(12, 14, 1, "2018-07-30", "2018-07-30")]
+    assert ordered_rows(pairs.flown_together_in_range(b, 1, D(2018, 4, 30), D(2018, 3, 1))) == []
 
 
 # Run cases: one passenger per case, legs as (flight, origin, destination, day offset).
@@ -162,3 +154,16 @@ def test_salted_hot_flight_matches_brute_force(spark):
     assert got == expected
     plain = {(r[0], r[1]): r[2] for r in pairs.pair_counts(b, hot_group_size=None).collect()}
     assert plain == expected
+
+
+def test_country_white_space_and_codes(spark):
+    rows = spark.createDataFrame([("\tuk \n",), ("UK\n",), ("\u00a0Fr",)], "c string")
+    clean = rows.select(normalized_country("c").alias("c"), is_country_code("c").alias("raw"))
+    assert [tuple(r) for r in clean.collect()] == [("UK", False), ("UK", False), ("FR", False)]
+
+
+def test_fractional_ids_are_rejected(spark):
+    whole = spark.createDataFrame([(2.0,)], "passenger_id double")
+    assert conform(whole, PASSENGER_SCHEMA[:1]).first()[0] == 2
+    with pytest.raises(Exception, match="not an integer"):
+        conform(spark.createDataFrame([(1.5,)], "passenger_id double"), PASSENGER_SCHEMA[:1]).collect()
