@@ -92,7 +92,8 @@ def train(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS, rounds: int = 300, p
     """Fit the regression by proximal gradient steps, which set small weights to zero.
 
     ``unknown`` is learned from a bounded sample of the corpus: the paragraphs with
-    the smallest hashes, without those that hold a template's words.
+    the smallest hashes (2000 characters of each at most), without those that hold
+    a template's words. Scoring always reads whole paragraphs.
     """
     lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''")
     hashed = lines.withColumn("h", F.xxhash64("line"))
