@@ -7,7 +7,8 @@ Neighbouring windows with the same anchor travel as one segment, and equal
 segments once with their smallest document. Each shard indexes its segments
 (Burrows-Wheeler transform in a wavelet matrix) and streams them through a
 backward search, which yields all places of each window and so the first
-document that has it.
+document that has it. Documents whose whole text an earlier one has are settled
+beforehand and take no part.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from itinera.llm.words import split_words, text_blocks, windows
 
 WINDOW = 13
 ANCHOR_WORDS = 4
+#: Anchors are shuffled most, so they are short; unequal ones that agree in these bits only cost a comparison.
+ANCHOR_MASK = np.uint64(2**48 - 1)
+#: Words at the end of a window that a backward search looks up in a table.
+SEED_WORDS = 8
 #: Characters of the corpus per shard; a shard holds the part of them that is repeated.
 SHARD_CHARS = 4_000_000
 
@@ -37,6 +42,9 @@ class FMIndex:
         self.size = len(text)
         rank = text.astype(np.int64)
         for step in (1, 2, 4, 8):
+            if step == SEED_WORDS:
+                self.seeds = rank
+                self.seed_starts = np.concatenate([[0], np.cumsum(np.bincount(rank))])
             rank = np.unique(rank * (rank.max() + 1) + np.roll(rank, -step), return_inverse=True)[1]
         self.suffixes = np.argsort(rank, kind="stable")
         column = text[self.suffixes - 1]
@@ -59,9 +67,18 @@ class FMIndex:
             at = np.where(symbols >> level & 1, zeros + ones, at - ones)
         return at
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ranges of suffixes that start with each row of ``patterns``, by backward search."""
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), self.size)
+    def seed_ranges(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranges of suffixes that start with the same ``SEED_WORDS`` words as the text at ``places``."""
+        seeds = self.seeds[places]
+        return self.seed_starts[seeds], self.seed_starts[seeds + 1]
+
+    def search(self, patterns: np.ndarray, low: np.ndarray | None = None, high: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ranges of suffixes that start with each row of ``patterns``, by backward search.
+
+        ``low`` and ``high`` are the ranges of what follows each pattern, if anything does.
+        """
+        if low is None:
+            low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), self.size)
         for symbols in patterns.T[::-1]:
             shift = self.starts[symbols] - self.origins[symbols]
             low, high = self._descend(symbols, low) + shift, self._descend(symbols, high) + shift
@@ -82,14 +99,18 @@ def first_documents(segments: list[np.ndarray], documents: np.ndarray) -> list[n
     by_suffix = np.append(documents[owner[index.suffixes]], np.iinfo(np.int64).max)
     counts = lengths - WINDOW + 1
     at = np.repeat(starts[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    first = np.empty(len(at), np.int64)
-    for k in range(0, len(at), 1 << 16):
-        part = at[k : k + (1 << 16)]
-        low, high = index.search(text[part[:, None] + np.arange(WINDOW)])
-        low, where = np.unique(low, return_inverse=True)
-        ends = np.empty_like(low)
-        ends[where] = high
-        first[k : k + len(part)] = np.minimum.reduceat(by_suffix, np.stack([low, ends], 1).ravel())[::2][where]
+    first = documents[owner[at]]
+    ahead = WINDOW - SEED_WORDS
+    low, high = index.seed_ranges(at + ahead)
+    # A window whose last words have one place occurs nowhere else.
+    several = np.flatnonzero(high - low > 1)
+    for k in range(0, len(several), 1 << 16):
+        part = several[k : k + (1 << 16)]
+        begin, end = index.search(text[at[part][:, None] + np.arange(ahead)], low[part], high[part])
+        begin, where = np.unique(begin, return_inverse=True)
+        ends = np.empty_like(begin)
+        ends[where] = end
+        first[part] = np.minimum.reduceat(by_suffix, np.stack([begin, ends], 1).ravel())[::2][where]
     return np.split(first, np.cumsum(counts)[:-1])
 
 
@@ -108,22 +129,29 @@ def _segments(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     valid = np.flatnonzero(owner[: len(least)] == owner[span - 1 :])
     least, owner, word = least[valid], owner[valid], valid - bounds[owner[valid]]
     new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])])[: len(least)])
-    return owner[new], word[new], np.diff(np.append(new, len(least))), least[new], words
+    return owner[new], word[new], np.diff(np.append(new, len(least))), least[new] & ANCHOR_MASK, words
+
+
+def _originals(docs: DataFrame) -> DataFrame:
+    """The smallest document of each whole text, with ``original`` set."""
+    digests = docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    return digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.lit(True).alias("original"))
 
 
-def _anchors(docs: DataFrame) -> DataFrame:
+def _anchors(marked: DataFrame) -> DataFrame:
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch.filter(batch.column("original"))):
                 owner, _, _, anchor, _ = _segments(block)
                 yield pa.RecordBatch.from_arrays([block.column("doc_id").take(pa.array(owner)), pa.array(anchor.view(np.int64))], ["doc_id", "anchor"])
 
-    return docs.mapInArrow(anchors_of, "doc_id long, anchor long")
+    return marked.mapInArrow(anchors_of, "doc_id long, anchor long")
 
 
 def _repeated_segments(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, anchor, words) of segments whose anchor occurs in several documents."""
-    anchors = _anchors(docs)
+    """(doc_id, start, anchor, words) of originals' segments whose anchor occurs in several of them."""
+    # All joins with the texts are outer ones, so that Spark shuffles the texts once for them.
+    anchors = _anchors(docs.join(_originals(docs).hint("merge"), "doc_id", "left"))
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     wanted = anchors.join(shared.select("anchor").hint("merge"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
@@ -141,13 +169,15 @@ def _repeated_segments(docs: DataFrame) -> DataFrame:
                 columns = [block.column("doc_id").take(pa.array(owner)), pa.array(start), pa.array(anchor.view(np.int64)), pa.array(pieces, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "anchor", "words"])
 
-    # An outer join, as for the result, so that Spark shuffles the texts once for both.
     chosen = docs.join(wanted.hint("merge"), "doc_id", "left")
     return chosen.mapInArrow(cut, "doc_id long, start long, anchor long, words binary")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Per document the first words of all windows that a smaller doc_id also has, as ``starts``."""
+    """Per document the first words of all windows that a smaller doc_id also has, as ``starts``.
+
+    Only the smallest document of each whole text is looked at.
+    """
     docs = docs.select("doc_id", "text")
     shards = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS
     segments = _repeated_segments(docs)
@@ -178,13 +208,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
-    def drop(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, removed in batches:
+    def drop(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, removed, copies in batches:
             totals, gone, kept = [], [], []
-            for text, starts in zip(texts, removed, strict=True):
+            for text, starts, copy in zip(texts, removed, copies.to_pylist(), strict=True):
                 words = (text.as_py() or "").encode().split()  # at ASCII white space, as bytes
                 totals.append(len(words))
-                if starts.is_valid:
+                if copy:
+                    words = words if len(words) < WINDOW else []
+                elif starts.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
                     at = np.unique(starts.values.to_numpy())
                     edges[at] += 1
@@ -194,9 +226,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 kept.append(b" ".join(words).decode())
             yield pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
-    docs = docs.drop("starts", "n_words", "n_removed", "kept")
-    joined = docs.join(repeated_windows(docs).hint("merge"), "doc_id", "left").withColumn("starts", drop("text", "starts"))
-    return joined.select(*docs.columns, "starts.*")
+    docs = docs.drop("n_words", "n_removed", "kept")
+    originals = _originals(docs).join(repeated_windows(docs).hint("merge"), "doc_id", "left")
+    joined = docs.join(originals.select("doc_id", F.struct("starts").alias("kept")).hint("merge"), "doc_id", "left")
+    copy = F.col("kept").isNull() & F.col("doc_id").isNotNull()
+    return joined.withColumn("kept", drop("text", "kept.starts", copy)).select(*docs.columns, "kept.*")
 
 
 def passage_digests(docs: DataFrame) -> DataFrame:

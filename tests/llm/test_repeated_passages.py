@@ -38,7 +38,8 @@ def test_removal_equals_plain_comparison(spark, data_root):
     shared = [" ".join(f"s{rng.randint(0, 99)}" for _ in range(n)) for n in (12, 13, 14, 60)]
     for i in range(10_000, 10_060):
         texts[i] = "\n".join([f"x{i} y", rng.choice(shared), "é \x0b\t", rng.choice(shared), "it " * rng.choice([1, 12, 30])])
-    texts |= {20_000: None, 20_001: "", 20_002: "a b", 20_003: "A b"}
+    texts |= {i: texts[i % 7 + 10_000] for i in range(15_000, 15_030)}
+    texts |= {20_000: None, 20_001: "", 20_002: "a b", 20_003: "A b", 20_004: "A b"}
     table = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, kept string")
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_passages.remove_repeated_passages(table).collect()}
     assert got == plain_removal(texts)
