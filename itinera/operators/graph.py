@@ -82,7 +82,6 @@ def weighted_pagerank(
     weight: str = "n_together",
     damping: float = 0.85,
     tol: float = 1e-6,
-    max_rounds: int = 1000,
     check_every: int = 5,
 ) -> DataFrame:
     """Stationary PageRank of an undirected weighted graph.
@@ -99,11 +98,13 @@ def weighted_pagerank(
     chained steps; each block is one Spark job written to the shared folder
     together with the last step's change per node. The loop stops once the
     largest change in one step is below ``tol / N``; the error shrinks by at
-    least the damping factor per step, so the result is far inside a relative
-    1e-4 of every score (each score is at least (1 - d)/N).
+    least the damping factor per step, so the loop always ends and the result is
+    far inside a relative 1e-4 of every score (each score is at least (1 - d)/N).
+    The edges are written once, since the weights and the components both read them.
     """
     spark = edges.sparkSession
     store = Materializer(spark, "pagerank", keep=2)
+    edges = store.put(edges, pinned=True)
     directed = _directed(edges, weight)
     strength = directed.groupBy("src").agg(F.sum("w").alias("s"))
     trans = store.put(
@@ -130,7 +131,7 @@ def weighted_pagerank(
         )
         return contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"))
 
-    for _ in range(0, max_rounds, check_every):
+    while True:
         prev = scores
         for _ in range(check_every - 1):
             prev = step(prev)
@@ -138,9 +139,8 @@ def weighted_pagerank(
         block = store.put(last.select("node", "score", F.abs(F.col("score") - F.col("old")).alias("change")))
         delta = block.agg(F.max("change")).first()[0]
         scores = block.select("node", "score")
-        if delta is None or delta < tol / n:
-            break
-    return scores.select(F.col("node").alias("passenger_id"), "score")
+        if delta < tol / n:
+            return scores.select(F.col("node").alias("passenger_id"), "score")
 
 
 def co_travel_rank(bookings: DataFrame, more_than: int = 3, damping: float = 0.85) -> DataFrame:

@@ -260,3 +260,18 @@ def test_components_converge_quickly_on_any_numbering(spark, monkeypatch):
     monkeypatch.setattr(graph.Materializer, "put", lambda *a, **k: rounds.append(1) or put(*a, **k))
     labels = dict(spark_rows(graph.label_components(spark.createDataFrame(links, "a long, b long"))))
     assert labels == {i: root(i) for i in parent} and len(rounds) <= 30
+
+
+def test_a_stray_quote_takes_the_rest_of_its_line(spark):
+    """Lines made up for the test: the stray quote comes first, then last."""
+    rows = [
+        ("a.csv", 1, "channel,passengerId,flightId,from,to,date"),
+        ("a.csv", 2, 'we"b,1,7,FR,DE,2017-03-04'),
+        ("a.csv", 3, '"w,b",1,7,,DE,2017-03-04'),
+        ("b.csv", 1, "passengerId,flightId,from,to,date,channel"),
+        ("b.csv", 2, '1,7,FR,DE,2017-03-04,we"b'),
+        ("b.csv", 3, "1,7,FR,DE,2017-03-04,"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    found = {(r.file_name, r.line_no): r.reason for r in raw_lines.classify_lines(raw_lines.attach_headers(lines)).collect()}
+    assert found == {("a.csv", 2): "field_count", ("a.csv", 3): None, ("b.csv", 2): None, ("b.csv", 3): None}
