@@ -125,11 +125,14 @@ def weighted_pair_rows(
     # The self-join multiplies rows (m passengers give m(m-1)/2 pairs), so its
     # input keeps the session's full partition count rather than being
     # coalesced by its own small size; hot groups are salted, so no partition
-    # holds more than HOT_GROUP_SIZE passengers of one group.
+    # holds more than HOT_GROUP_SIZE passengers of one group. The slot is a key
+    # of its own: by the group keys alone the rows can already be partitioned
+    # (by a shuffled join with the hot list), and the exchange would be left out.
     n_parts = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordinary = tagged.where(F.col("n_salts").isNull()).repartition(n_parts, *group_keys)
+    slot = F.pmod(F.xxhash64(*group_keys), F.lit(n_parts))
+    ordinary = tagged.where(F.col("n_salts").isNull()).withColumn("slot", slot).repartition(n_parts, *group_keys, "slot")
     in_hot = tagged.where(F.col("n_salts").isNotNull())
-    plain = _pair_join(ordinary, ordinary, group_keys, carry)
+    plain = _pair_join(ordinary, ordinary, [*group_keys, "slot"], carry).drop("slot")
     salted = _pair_join(
         in_hot,
         in_hot,
