@@ -1,9 +1,11 @@
 """Licence notices in text, by a trained paragraph classifier.
 
-A logistic regression over the words and word pairs of a paragraph (a line of
-text) names a licence family or ``unknown``. It is sparse: most words weigh
-nothing, so scoring is a join of words with a small table of weights. A named
-paragraph counts once it also covers enough of one of the family's templates.
+Notices are wrapped over several lines, or stand next to others in one long
+line, so they are looked for in the words of the whole text. Telling words and
+word pairs of a template place it in the text, and the words there form a window
+of their own. A logistic regression over a window's words and pairs names a
+licence family or ``unknown``, and the window counts if it names the template's
+family and covers enough of the template.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
@@ -29,8 +31,14 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ],
-    "lgpl": ["This library is licensed under the GNU Lesser General Public License, version 2.1."],
-    "agpl": ["This program is licensed under the GNU Affero General Public License, version 3."],
+    "lgpl": [
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    ],
+    "agpl": [
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    ],
     "bsd": [
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -53,16 +61,36 @@ MIN_PROBABILITY = 0.8
 MIN_COVERAGE = 0.6
 #: Bound on the paragraphs of the corpus that are learned as ``unknown``.
 SAMPLE_PARAGRAPHS = 2000
+#: Words around a template's place, as many as in training. A window is scored with and without them.
+MARGIN = 12
+#: Words that tell little about where a template is.
+COMMON = frozenset("a and any are at by c can copy for free in is it may modify of or program software terms the this to under use version with you".split())
 _SPLIT = r"[^a-z0-9]+"
 
 
+def _words(paragraph: str) -> list[str]:
+    return [w for w in re.split(_SPLIT, paragraph.lower()) if w]
+
+
 def _terms(paragraph: str) -> set[str]:
-    words = [w for w in re.split(_SPLIT, paragraph.lower()) if w]
+    words = _words(paragraph)
     return {*words, *map(" ".join, zip(words, words[1:], strict=False))}
 
 
-def _term_column(paragraph: Column) -> Column:
-    words = F.filter(F.split(F.lower(paragraph), _SPLIT), lambda w: w != "")
+def _anchors(notice: str) -> list[tuple[str, int]]:
+    """The notice's most telling terms and their places in it.
+
+    There is one more than a window may lack, so each window that covers enough of
+    the notice has one of them.
+    """
+    words, terms = _words(notice), _terms(notice)
+    telling = sorted(terms, key=lambda t: (-sum(len(w) for w in t.split() if w not in COMMON), t))
+    chosen = set(telling[: len(terms) - math.ceil(MIN_COVERAGE * len(terms) - 1e-9) + 1])
+    places = [*enumerate(words), *enumerate(map(" ".join, zip(words, words[1:], strict=False)))]
+    return [(term, at) for at, term in places if term in chosen]
+
+
+def _term_column(words: Column) -> Column:
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))
 
@@ -124,37 +152,62 @@ def train(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS, rounds: int = 300, p
     return Classifier(classes, b, {t: w[i] for t, i in index.items() if w[i].any()})
 
 
-def find_notices(docs: DataFrame, model: Classifier) -> DataFrame:
-    """One row per licence notice: doc_id, paragraph (from 0), family, probability, coverage.
-
-    Null and empty texts have none; each repeated row has its own.
-    """
-    classes, notices = model.classes, [(f, _terms(n)) for f, ns in TEMPLATES.items() for n in ns]
-    terms = sorted(set(model.weights).union(*(t for _, t in notices)))
-    zero = np.zeros(len(classes))
+def _placed_templates(docs: DataFrame) -> DataFrame:
+    """Windows that cover enough of a template: doc_id, row, notice, start, size, paragraph, terms, coverage."""
+    notices = [(f, n) for f, ns in TEMPLATES.items() for n in ns]
     table = docs.sparkSession.createDataFrame(
-        [(t, model.weights.get(t, zero).tolist(), [float(t in own) / len(own) for _, own in notices]) for t in terms],
-        "term string, weights array<double>, shares array<double>",
+        [(term, k, f, at, len(_words(n)), sorted(_terms(n))) for k, (f, n) in enumerate(notices) for term, at in _anchors(n)],
+        "term string, notice int, family string, at int, size int, own array<string>",
     )
-    paragraphs = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    words = paragraphs.select("doc_id", "row", "paragraph", F.explode(_term_column(F.col("line"))).alias("term"))
+    telling = sorted({term for _, n in notices for term, _ in _anchors(n)})
+    reach = max(len(_words(n)) for _, n in notices) + MARGIN
+    by_line = F.transform(F.split("text", "\n"), lambda p: F.filter(F.split(F.lower(p), _SPLIT), lambda w: w != ""))
+    lines = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), by_line.alias("lines"))
+    words = lines.select(
+        "doc_id", "row", F.flatten("lines").alias("words"),
+        F.flatten(F.transform("lines", lambda p, i: F.array_repeat(i, F.size(p)))).alias("paragraphs"),
+    )
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    places = lambda terms: F.filter(F.transform(terms, lambda t, i: F.when(t.isin(telling), F.struct(i.alias("i"), t.alias("term")))), lambda h: h.isNotNull())
+    # Each place takes the words around it along, so that long texts are not copied for every place.
+    near = F.transform(F.concat(places(F.col("words")), places(pairs)), lambda h: F.struct(
+        h.term.alias("term"), h.i.alias("i"), F.greatest(h.i - reach, F.lit(0)).alias("first"),
+        F.slice("words", F.greatest(h.i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("words"),
+        F.slice("paragraphs", F.greatest(h.i - reach, F.lit(0)) + 1, F.lit(2 * reach + 1)).alias("paragraphs"),
+    ))
     # A few hundred terms at most, as many as the templates have.
-    scored = words.join(F.broadcast(table), "term").groupBy("doc_id", "row", "paragraph").agg(
-        *[F.sum(F.col("weights")[i]).alias(f"w{i}") for i in range(len(classes))],
-        *[F.sum(F.col("shares")[i]).alias(f"c{i}") for i in range(len(notices))],
+    placed = words.select("doc_id", "row", F.explode(near).alias("near")).select("doc_id", "row", "near.*").join(F.broadcast(table), "term")
+    placed = placed.withColumn("start", F.col("i") - F.col("at")).withColumn("margin", F.explode(F.array(F.lit(0), F.lit(MARGIN))))
+    begin = F.greatest(F.col("start") - F.col("margin") - F.col("first"), F.lit(0))
+    end = F.col("start") + F.col("size") + F.col("margin") - F.col("first")
+    windows = placed.select(
+        "doc_id", "row", "notice", "family", "start", "size", "margin", "own",
+        F.get("paragraphs", F.greatest(F.col("start") - F.col("first"), F.lit(0))).alias("paragraph"),
+        _term_column(F.slice("words", begin + 1, end - begin)).alias("terms"),
     )
+    covered = windows.withColumn("coverage", F.size(F.array_intersect("terms", "own")) / F.size("own"))
+    return covered.where(F.col("coverage") >= MIN_COVERAGE).drop("own").dropDuplicates(["doc_id", "row", "notice", "start", "margin"])
+
+
+def find_notices(docs: DataFrame, model: Classifier) -> DataFrame:
+    """One row per licence notice: doc_id, row, paragraph (the line it starts in, from 0), family, probability, coverage.
+
+    Overlapping windows of one family are one notice. Null and empty texts have
+    none; each repeated row has its own.
+    """
+    weights = docs.sparkSession.createDataFrame([(t, w.tolist()) for t, w in model.weights.items()], "term string, weights array<double>")
+    window = ["doc_id", "row", "notice", "family", "start", "size", "margin", "paragraph", "coverage"]
+    words = _placed_templates(docs).select(*window, F.explode("terms").alias("term"))
+    scored = words.join(F.broadcast(weights), "term").groupBy(*window).agg(*[F.sum(F.col("weights")[i]).alias(f"w{i}") for i in range(len(model.classes))])
     odds = [F.exp(F.col(f"w{i}") + F.lit(float(b))) for i, b in enumerate(model.bias)]
-    total = sum(odds[1:], odds[0])
-    families = F.array(*[
-        F.struct(
-            (odds[i] / total).alias("probability"), F.lit(name).alias("family"),
-            F.greatest(F.lit(0.0), F.lit(0.0), *[F.col(f"c{k}") for k, (f, _) in enumerate(notices) if f == name]).alias("coverage"),
-        )
-        for i, name in enumerate(classes)
-    ])
-    best = scored.select("doc_id", "row", "paragraph", F.array_max(families).alias("best"))
-    confirmed = (F.col("best.family") != UNKNOWN) & (F.col("best.probability") >= MIN_PROBABILITY) & (F.col("best.coverage") >= MIN_COVERAGE)
-    return best.where(confirmed).select("doc_id", "row", "paragraph", "best.family", "best.probability", "best.coverage")
+    own = F.element_at(F.array(*odds), F.array_position(F.array(*map(F.lit, model.classes)), F.col("family")).cast("int"))
+    named = scored.withColumn("probability", own / sum(odds[1:], odds[0])).where(F.col("probability") >= MIN_PROBABILITY)
+    in_order = Window.partitionBy("doc_id", "row", "family").orderBy("start", "size", "notice", "margin")
+    reached = F.max(F.col("start") + F.col("size")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = named.withColumn("begins", F.when(F.col("start") < reached, 0).otherwise(1))
+    return begins.withColumn("number", F.sum("begins").over(in_order)).groupBy("doc_id", "row", "family", "number").agg(
+        F.min("paragraph").alias("paragraph"), F.max("probability").alias("probability"), F.max("coverage").alias("coverage")
+    ).select("doc_id", "row", "paragraph", "family", "probability", "coverage")
 
 
 def document_licenses(docs: DataFrame) -> DataFrame:

@@ -18,3 +18,18 @@ def test_odd_rows(spark):
     model = licenses.train(docs)
     assert [(r.doc_id, r.paragraph, r.family) for r in licenses.find_notices(docs, model).collect()] == [(1, 1, "mit")]
     assert licenses.document_licenses(docs).count() == 5 and licenses.document_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_wrapped_over_lines_and_next_to_each_other(spark):
+    gnu = "This {} is free software: you can redistribute it and/or\n# modify it under the terms of the GNU {}General Public\n# License as published by the Free Software Foundation, either\n# version 3 of the License, or (at your option) any later version."
+    filler = "the river runs past old mills and slow green fields " * 300
+    texts = {
+        1: ("x = 1\n# " + gnu.format("program", ""), "gpl"),
+        2: ("# " + gnu.format("library", "Lesser "), "lgpl"),
+        3: ("# " + gnu.format("program", "Affero "), "agpl"),
+        4: ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", "apache,mit"),
+        5: (f"{filler}Released under the MIT License. {filler}Licensed under CC BY-NC 4.0. {filler}", "cc-by-nc,mit"),
+        6: (filler, ""),
+    }
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.families for r in licenses.document_licenses(docs).collect()} == {i: f for i, (_, f) in texts.items()}
