@@ -4,6 +4,7 @@ A document and a benchmark item that share a run of ``SEED_WORDS`` words are
 compared by tiling: the longest common run of words that is still free on both
 sides is marked, again and again, until only short runs are left. The share of
 the item's words under tiles is its coverage, whatever the order of the parts.
+An item of fewer words is found as one exact run of all its words.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ SEED_WORDS = 5
 MIN_COVERAGE = 0.5
 #: Benchmark characters held by a task at a time; a larger benchmark is compared in slices.
 SLICE_CHARS = 20_000_000
-#: Words are split at ASCII characters other than letters and digits, and A-Z count as a-z.
+#: Words are split at these and at punctuation outside ASCII, and A-Z count as a-z.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _FILTER_BITS = 20
 
@@ -59,10 +60,35 @@ def tile(doc: np.ndarray, item: np.ndarray, doc_seeds: np.ndarray, item_seeds: n
 
 def _read(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
-        words = split_words(texts, lower=True, separators=SEPARATORS)
+        words = split_words(texts, lower=True, separators=SEPARATORS, scripts=True)
         return (words, *windows(words, SEED_WORDS))
 
 
+def _short_items(words: Words) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length below ``SEED_WORDS``, sorted hashes of the whole items and their numbers."""
+    short = {}
+    for size in range(1, SEED_WORDS):
+        with np.errstate(over="ignore"):
+            runs, at = windows(words, size)
+        whole = np.flatnonzero(words.counts() == size)
+        if len(whole):
+            order = np.argsort(runs[at[whole]])
+            short[size] = runs[at[whole]][order], whole[order]
+    return short
+
+
+def _exact_runs(words: Words, short: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int]]:
+    """(text, item) for each short item that a text holds."""
+    for size, (known, items) in short.items():
+        with np.errstate(over="ignore"):
+            runs, at = windows(words, size)
+        hits = np.flatnonzero(np.isin(runs, known))
+        texts = np.searchsorted(at, hits, "right") - 1
+        for text, run in set(zip(texts.tolist(), runs[hits].tolist(), strict=True)):
+            low, high = (np.searchsorted(known, np.uint64(run), side) for side in ("left", "right"))
+            yield from ((text, int(k)) for k in items[low:high])
+
+
 def _compare(docs: DataFrame, items: pa.Table) -> DataFrame:
     """Contaminated documents for one slice of the benchmark, which is sent to the tasks."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
@@ -70,6 +96,7 @@ def _compare(docs: DataFrame, items: pa.Table) -> DataFrame:
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = shared.value.column("item_id").to_pylist()
         item_words, seeds, at = _read(shared.value.column("text"))
+        short = _short_items(item_words)
         owners = np.repeat(np.arange(len(ids)), np.diff(at))
         order = np.argsort(seeds)
         known, owners = seeds[order], owners[order]
@@ -79,6 +106,7 @@ def _compare(docs: DataFrame, items: pa.Table) -> DataFrame:
             rows = []
             for block in text_blocks(batch):
                 words, runs, bounds = _read(block.column("text"))
+                rows += [(block.column("doc_id")[i].as_py(), ids[k], 1.0) for i, k in _exact_runs(words, short)]
                 hits = np.flatnonzero(maybe[runs >> np.uint64(64 - _FILTER_BITS)])
                 hits = hits[np.isin(runs[hits], known)]
                 texts = np.searchsorted(bounds, hits, "right") - 1
@@ -104,8 +132,7 @@ def _compare(docs: DataFrame, items: pa.Table) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage) for every document that holds most of a benchmark item.
 
-    Null and empty texts match nothing, and neither do items of fewer than
-    ``SEED_WORDS`` words. Repeated rows on either side give repeated results.
+    Null texts and texts without words match nothing. Repeated rows on either side give repeated results.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     slices = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE_CHARS

@@ -16,6 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+#: Code points of scripts written without spaces: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x3190, 0xA4CF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF))
+#: Spaces and punctuation: Latin, general, Chinese and Japanese, and full-width.
+PUNCTUATION = ((0xA0, 0xA9), (0xAB, 0xB1), (0xB4, 0xB4), (0xB6, 0xB8), (0xBB, 0xBB), (0xBF, 0xBF), (0x2000, 0x206F), (0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
 #: Bytes hashed in one go, and texts gathered in one go; both bound a task's memory.
 HASH_BLOCK = 1 << 19
 TEXT_BLOCK = 1 << 20
@@ -103,16 +107,45 @@ def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix(out)
 
 
-def split_words(texts: pa.Array, lower: bool = False, separators: bytes = WHITE_SPACE) -> Words:
-    """Find and hash the words of each text; ``lower`` folds A-Z to a-z first."""
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, byte length and code point of each character outside ASCII."""
+    at = np.flatnonzero(data >= 0xC0)
+    lead = data[at].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        code[more] = code[more] << 6 | data[at[more] + k] & 0x3F
+    return at, size, code
+
+
+def _within(codes: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.logical_or.reduce([(codes >= a) & (codes <= b) for a, b in ranges])
+
+
+def split_words(texts: pa.Array, lower: bool = False, separators: bytes = WHITE_SPACE, scripts: bool = False) -> Words:
+    """Find and hash the words of each text; ``lower`` folds A-Z to a-z first.
+
+    With ``scripts``, each character of a script written without spaces is a word,
+    and punctuation outside ASCII separates words too.
+    """
     data, at = text_buffer(texts)
     gap = np.zeros(256, bool)
     gap[list(separators)] = True
     inside = ~gap[data]
+    if scripts:
+        wide, size, code = _wide_characters(data)
+        marks = _within(code, PUNCTUATION)
+        for k in range(4):
+            inside[wide[marks & (size > k)] + k] = False
+        alone = _within(code, UNSPACED) & ~marks
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
     edges = at[(at > 0) & (at < len(data))]
+    if scripts:
+        edges = np.concatenate([edges, wide[alone], wide[alone] + size[alone]])
+        edges = edges[(edges > 0) & (edges < len(data))]
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
