@@ -4,7 +4,9 @@ Every window of ``WINDOW`` words is named by its least run of ``ANCHOR_WORDS``
 words, its anchor. Equal windows have equal anchors, so windows can be compared
 shard by shard, and anchors that occur in one document only need no comparison.
 Neighbouring windows with the same anchor travel as one segment, and equal
-segments once with their smallest document. Each shard indexes its segments
+segments once with their smallest document. Segments of a very common anchor,
+which each document may surround with other words, are cut into single windows
+and dealt by all their words, so no shard has to hold them all. Each shard indexes its segments
 (Burrows-Wheeler transform in a wavelet matrix) and streams them through a
 backward search, which yields all places of each window and so the first
 document that has it. Documents whose whole text an earlier one has are settled
@@ -26,6 +28,9 @@ WINDOW = 13
 ANCHOR_WORDS = 4
 #: Anchors are shuffled most, so they are short; unequal ones that agree in these bits only cost a comparison.
 ANCHOR_MASK = np.uint64(2**48 - 1)
+#: Segments from which an anchor is common, and the bit above ``ANCHOR_MASK`` that marks it.
+COMMON_ANCHOR = 10_000
+COMMON_BIT = 2**48
 #: Words at the end of a window that a backward search looks up in a table.
 SEED_WORDS = 8
 #: Characters of the corpus per shard; a shard holds the part of them that is repeated.
@@ -149,11 +154,15 @@ def _anchors(marked: DataFrame) -> DataFrame:
 
 
 def _repeated_segments(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, anchor, words) of originals' segments whose anchor occurs in several of them."""
+    """(doc_id, start, anchor, words) of originals' segments whose anchor occurs in several of them.
+
+    Common anchors have ``COMMON_BIT`` set, and each of their windows is a segment.
+    """
     # All joins with the texts are outer ones, so that Spark shuffles the texts once for them.
     anchors = _anchors(docs.join(_originals(docs).hint("merge"), "doc_id", "left"))
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    wanted = anchors.join(shared.select("anchor").hint("merge"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
+    marked = F.when(F.col("n") >= COMMON_ANCHOR, F.col("anchor") + F.lit(COMMON_BIT)).otherwise(F.col("anchor")).alias("marked")
+    wanted = anchors.join(shared.select("anchor", marked).hint("merge"), "anchor").groupBy("doc_id").agg(F.collect_set("marked").alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,12 +170,19 @@ def _repeated_segments(docs: DataFrame) -> DataFrame:
                 if block.column("anchors").null_count == block.num_rows:
                     continue
                 owner, start, count, anchor, words = _segments(block)
-                keep = np.isin(anchor.view(np.int64), block.column("anchors").flatten().to_numpy())
-                owner, start, count, anchor = owner[keep], start[keep], count[keep], anchor[keep]
+                chosen = block.column("anchors").flatten().to_numpy()
+                keep = np.isin(anchor.view(np.int64), chosen & (COMMON_BIT - 1))
+                owner, start, count, anchor = owner[keep], start[keep], count[keep], anchor[keep].view(np.int64)
+                common = np.isin(anchor + COMMON_BIT, chosen)
+                anchor = np.where(common, anchor + COMMON_BIT, anchor)
+                parts = np.where(common, count, 1)
+                inner = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                owner, start, anchor = np.repeat(owner, parts), np.repeat(start, parts) + inner, np.repeat(anchor, parts)
+                count = np.repeat(np.where(common, 1, count), parts)
                 codes = (words.hashes >> np.uint64(32)).astype(np.uint32)
                 at = words.bounds[owner] + start
                 pieces = [codes[a : a + n + WINDOW - 1].tobytes() for a, n in zip(at, count, strict=True)]
-                columns = [block.column("doc_id").take(pa.array(owner)), pa.array(start), pa.array(anchor.view(np.int64)), pa.array(pieces, pa.binary())]
+                columns = [block.column("doc_id").take(pa.array(owner)), pa.array(start), pa.array(anchor), pa.array(pieces, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "anchor", "words"])
 
     chosen = docs.join(wanted.hint("merge"), "doc_id", "left")
@@ -188,8 +204,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         first = first_documents(pieces, table.column("doc_id").to_numpy())
         return pa.table({"anchor": table.column("anchor"), "key": table.column("key"), "first": pa.array([f.tolist() for f in first], pa.list_(pa.int64()))})
 
+    dealt_by = F.when(F.col("anchor") >= COMMON_BIT, F.xxhash64("words")).otherwise(F.xxhash64("anchor"))
     found = (
-        distinct.withColumns({"key": F.xxhash64("words"), "shard": F.pmod(F.xxhash64("anchor"), F.lit(shards))})
+        distinct.withColumns({"key": F.xxhash64("words"), "shard": F.pmod(dealt_by, F.lit(shards))})
         .groupBy("shard")
         .applyInArrow(search, "anchor long, key long, first array<long>")
     )

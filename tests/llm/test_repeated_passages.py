@@ -44,3 +44,18 @@ def test_removal_equals_plain_comparison(spark, data_root):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_passages.remove_repeated_passages(table).collect()}
     assert got == plain_removal(texts)
     assert repeated_passages.passage_digests(table.limit(0)).count() == 0
+
+
+def test_segments_of_a_common_anchor_are_spread_over_shards(spark, monkeypatch):
+    rng = random.Random(8)
+    words = lambda n: " ".join(f"w{rng.randint(0, 9999)}" for _ in range(n))
+    phrase, passage = "all about this one phrase", words(9)
+    texts = {i: f"{words(20)} {phrase} {passage if i % 5 == 0 else words(9)} {words(20)}" for i in range(300)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(repeated_passages, "COMMON_ANCHOR", 20)
+    monkeypatch.setattr(repeated_passages, "SHARD_CHARS", 5000)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_passages.remove_repeated_passages(table).collect()}
+    assert got == plain_removal(texts) and sum(n for _, n, _ in got.values()) > 0
+    segments = repeated_passages._repeated_segments(table).collect()
+    common = [s for s in segments if s.anchor >= repeated_passages.COMMON_BIT]
+    assert common and all(len(s.words) == 4 * repeated_passages.WINDOW for s in common)
