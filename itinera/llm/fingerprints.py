@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from itinera.llm.ranges import range_of
 from itinera.session import Materializer
 
-SAMPLES = 24
+#: A likeness near 0.5 then has a standard error of 0.044.
+SAMPLES = 128
 #: Groups of neighbouring ids for finding each document's successor.
 ID_RANGES = 256
 _WORDS = r"[\x20\x09-\x0D]+"

@@ -27,7 +27,7 @@ def test_edited_texts_and_likeness(spark, data_root):
         assert row.n_chars == len(text) and row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         errors += [row.near_edited - jaccard(text, edited), row.near_next - jaccard(text, texts[following])]
     assert abs(sum(errors) / len(errors)) < 0.02
-    assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.5 / fingerprints.SAMPLES**0.5 * 1.1
+    assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.045
 
 
 def test_odd_rows(spark):
