@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itinera.llm import (
     decontamination,
+    fill_in_middle,
     fingerprints,
     language,
     licenses,
     personal_data,
     repeated_passages,
     secrets,
+    simhash,
     tokens,
     url_rules,
 )
@@ -84,3 +86,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def passage_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages that an earlier document has from every document."""
     return repeated_passages.passage_digests(_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents with nearly equal SimHash fingerprints."""
+    return simhash.near_copies(_table(spark, folder, "documents"))
+
+
+def rearranged_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training."""
+    return fill_in_middle.rearranged_digests(_table(spark, folder, "documents"))
