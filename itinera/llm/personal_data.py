@@ -18,7 +18,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from itinera.llm.spans import Span, add_spans, overlaps, span_digests
+from itinera.llm.spans import Cover, Span, add_spans, span_digests
 
 KINDS = ("email", "ip", "card", "phone")
 #: A segment's largest length in tokens and in characters.
@@ -33,6 +33,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]+")
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
+#: The word before a segment, up to three other characters away.
+_CUE = re.compile(r"([^\W\d_]*)\W{0,3}$")
 
 
 def passes_checksum(digits: str) -> bool:
@@ -59,7 +61,9 @@ def match_patterns(text: str) -> list[Span]:
     found = [("email", s, e, True) for s, e in _emails(text)]
     if _TRIGGER.search(text):
         for m in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split(".")):
+            # Leading zeros may be many, so they go before a part is read as a number.
+            parts = [part.lstrip("0") for part in m.group().split(".")]
+            if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
                 found.append(("ip", *m.span(), True))
         for kind, pattern, least, most in (("card", _CARD, 14, 19), ("phone", _PHONE, 10, 15)):
             for m in pattern.finditer(text):
@@ -73,22 +77,20 @@ def _class_of(char: str) -> str:
     return "none" if not char else "word" if char.isalnum() else "space" if char.isspace() else char
 
 
-def candidates(text: str, start: int, end: int) -> tuple[int, list[tuple[int, int, int, int, tuple[str, ...]]]]:
-    """Token count of a stretch, and its segments: first token, end token, start, end, features."""
+def candidates(text: str, start: int, end: int, taken: Cover = Cover()) -> tuple[int, list[tuple[int, int, int, int, tuple[str, ...]]]]:
+    """Token count of a stretch, and its segments outside ``taken``: first token, end token, start, end, features."""
     tokens = list(_TOKEN.finditer(text, start, end))
     segments = []
     for i, first in enumerate(tokens):
         s = first.start()
         if not (first.group().isalnum() or first.group() in "+(") or (s and text[s - 1].isalnum()):
             continue
-        before = _class_of(text[s - 1 : s])
-        word = re.search(r"([^\W\d_]*)\W{0,3}$", text[max(0, s - 20) : s])
-        cue = f"cue={word.group(1).lower()}" if word else "cue="
+        before, cue = _class_of(text[s - 1 : s]), None
         shape, n_digits, groups = "", 0, 0
         for j in range(i, min(i + MAX_TOKENS, len(tokens))):
             token = tokens[j].group()
             e = tokens[j].end()
-            if e - s > MAX_CHARS or token == "\n":
+            if e - s > MAX_CHARS or token == "\n" or taken.meets(s, e):
                 break
             if token.isdecimal():
                 shape, n_digits, groups = shape + "9", n_digits + len(token), groups + 1
@@ -96,6 +98,9 @@ def candidates(text: str, start: int, end: int) -> tuple[int, list[tuple[int, in
                 shape += "a" if token.isalpha() else token
             if not token.isalnum() or not (n_digits or "@" in shape) or text[e : e + 1].isalnum():
                 continue
+            if cue is None:
+                word = _CUE.search(text[max(0, s - 20) : s])
+                cue = f"cue={word.group(1).lower()}" if word else "cue="
             after = _class_of(text[e : e + 1])
             features = (
                 "bias",
@@ -119,15 +124,14 @@ def _score(weights: Weights, kind: str, features: tuple[str, ...]) -> float:
     return sum(weights.get((kind, f), 0.0) for f in features)
 
 
-def decode(weights: Weights, text: str, start: int, end: int, taken: list[Span]) -> list[Span]:
+def decode(weights: Weights, text: str, start: int, end: int, taken: Cover) -> list[Span]:
     """The best-scoring segments of a stretch that overlap neither each other nor ``taken``."""
-    n, segments = candidates(text, start, end)
+    n, segments = candidates(text, start, end, taken)
     ending = defaultdict(list)
     for i, j, s, e, features in segments:
-        if not overlaps(s, e, taken):
-            value, kind = max((_score(weights, kind, features), kind) for kind in KINDS)
-            if value > 0:
-                ending[j].append((value, i, (kind, s, e, False)))
+        value, kind = max((_score(weights, kind, features), kind) for kind in KINDS)
+        if value > 0:
+            ending[j].append((value, i, (kind, s, e, False)))
     best, chosen = [0.0] * (n + 1), [None] * (n + 1)
     for j in range(1, n + 1):
         best[j] = best[j - 1]
@@ -223,10 +227,9 @@ def find_spans(weights: Weights, text: str) -> list[Span]:
         start, end = m.start() if start is None else start, m.end()
     if start is not None:
         stretches.append((start, end))
-    added = []
+    added, taken = [], Cover(found)
     for start, end in stretches:
-        near = [s for s in found if s[1] < end + MAX_CHARS and s[2] > start - MAX_CHARS]
-        added += decode(weights, text, max(0, start - MAX_CHARS), min(len(text), end + MAX_CHARS), near)
+        added += decode(weights, text, max(0, start - MAX_CHARS), min(len(text), end + MAX_CHARS), taken)
     return found + added
 
 

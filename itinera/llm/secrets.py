@@ -12,10 +12,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itinera.llm.spans import Span, add_spans, overlaps, span_digests
+from itinera.llm.spans import Cover, Span, add_spans, span_digests
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -119,8 +120,9 @@ def train(docs: DataFrame) -> RandomStringModel:
 
 def find_spans(model: RandomStringModel, text: str) -> list[Span]:
     found = match_patterns(text)
+    taken = Cover(found)
     for m in _TOKEN.finditer(text):
-        if not overlaps(*m.span(), found) and model.score(m.group()) > THRESHOLD:
+        if not taken.meets(*m.span()) and model.score(m.group()) > THRESHOLD:
             found.append(("random", *m.span(), False))
     return found
 
@@ -134,19 +136,21 @@ def find_secrets(docs: DataFrame, model: RandomStringModel) -> DataFrame:
 
 
 def mask_spans(text: Column, spans: Column, mask: str) -> Column:
-    """The text with each stretch covered by spans replaced by ``mask``."""
-    start = F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")),
-        lambda done, s: F.when(
-            s["start"] >= done["at"],
-            F.struct(
-                F.concat(done["kept"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mask)).alias("kept"),
-                s["end"].alias("at"),
-            ),
-        ).otherwise(F.struct(done["kept"].alias("kept"), F.greatest(done["at"], s["end"]).alias("at"))),
-    )
-    return F.when(F.size(spans) > 0, F.concat(start["kept"], F.substring(text, start["at"] + 1, F.length(text)))).otherwise(text)
+    """The text with each stretch covered by spans replaced by ``mask``; a null text stays null."""
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([_without(t.as_py(), s.as_py() or [], mask) for t, s in zip(texts, found, strict=True)], pa.string())
+
+    return masked(text, spans)
+
+
+def _without(text: str | None, spans: list[dict], mask: str) -> str | None:
+    taken = Cover((s["kind"], s["start"], s["end"], s["base"]) for s in spans)
+    if text is None or not taken.starts:
+        return text
+    kept = [text[a:b] for a, b in zip([0, *taken.ends], [*taken.starts, len(text)], strict=True)]
+    return mask.join(kept)
 
 
 def secret_digests(docs: DataFrame) -> DataFrame:

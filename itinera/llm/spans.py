@@ -8,6 +8,7 @@ added by a trained model.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -21,8 +22,22 @@ _ARROW_TYPE = pa.list_(
 )
 
 
-def overlaps(start: int, end: int, spans: Iterable[Span]) -> bool:
-    return any(start < e and s < end for _, s, e, _ in spans)
+class Cover:
+    """The stretches of a text that spans cover, merged and in order, so that one is looked up by bisection."""
+
+    def __init__(self, spans: Iterable[Span] = ()):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end, _ in sorted(spans, key=lambda span: span[1]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        after = bisect_right(self.ends, start)
+        return after < len(self.starts) and self.starts[after] < end
 
 
 def add_spans(docs: DataFrame, scan: Callable[[str], list[Span]], kinds: tuple[str, ...]) -> DataFrame:

@@ -5,6 +5,7 @@ All addresses, numbers and credentials here are made up for the tests.
 
 import random
 import re
+import time
 
 import pytest
 
@@ -56,11 +57,55 @@ def test_field_finds_held_out_entities():
     weights = personal_data.train()
     hits = total = 0
     for text, gold in personal_data.labelled_lines(200, seed=99):
-        true, found = ({s[:3] for s in part} for part in (gold, personal_data.decode(weights, text, 0, len(text), [])))
+        true, found = ({s[:3] for s in part} for part in (gold, personal_data.decode(weights, text, 0, len(text), spans.Cover())))
         hits, total = hits + len(true & found), total + len(true | found)
     assert hits / total > 0.95
 
 
+def test_best_segments_equal_trying_all_sets():
+    """The chosen segments score as high as the best of all sets of segments that do not overlap."""
+    weights = personal_data.train()
+    for text, _ in personal_data.labelled_lines(60, seed=5):
+        text = text[:45]
+        score = {}
+        for _, _, s, e, features in personal_data.candidates(text, 0, len(text))[1]:
+            score[s, e] = max(sum(weights.get((k, f), 0.0) for f in features) for k in personal_data.KINDS)
+
+        def best(start):
+            return max([0.0, *(v + best(e) for (s, e), v in score.items() if s >= start and v > 0)])
+
+        chosen = personal_data.decode(weights, text, 0, len(text), spans.Cover())
+        assert sum(score[s, e] for _, s, e, _ in chosen) == pytest.approx(best(0))
+
+
+def test_cover_equals_comparing_all_spans():
+    rng = random.Random(1)
+    for _ in range(300):
+        found = [("x", s, s + rng.randint(1, 9), True) for s in (rng.randint(0, 60) for _ in range(rng.randint(0, 8)))]
+        cover = spans.Cover(found)
+        for start in range(70):
+            end = start + rng.randint(1, 9)
+            assert cover.meets(start, end) == any(start < e and s < end for _, s, e, _ in found)
+
+
+def test_long_logs_take_seconds():
+    """A megabyte with an address, a number and a hash in every line, all made up."""
+    rng = random.Random(6)
+    line = lambda: f"2024-01-0{rng.randint(1, 9)} 10.0.{rng.randint(0, 255)}.{rng.randint(0, 255)} id {rng.randbytes(16).hex()} {rng.randint(0, 10**9)}\n"
+    log = "".join(line() for _ in range(13_000))
+    weights, model = personal_data.train(), secrets.RandomStringModel(secrets.labelled_samples())
+    started = time.process_time()
+    found = personal_data.find_spans(weights, log)
+    assert sum(s[0] == "ip" for s in found) >= 13_000
+    assert sum(s[0] == "hex" for s in secrets.find_spans(model, log)) >= 13_000
+    assert time.process_time() - started < 60
+
+
+def test_addresses_with_thousands_of_zeros():
+    text = f"{'0' * 5000}.1.1.1 and {'9' * 5000}.1.1.1"
+    assert personal_data.match_patterns(text) == [("ip", 0, 5006, True)]
+
+
 def test_model_tells_random_strings_from_identifiers():
     model = secrets.RandomStringModel(secrets.labelled_samples())
     held_out = secrets.labelled_samples(500, seed=4)
