@@ -10,106 +10,75 @@ of larger weights.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from functools import reduce
 
-from itinera.llm.ranges import range_of
-from itinera.session import Materializer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: A likeness near 0.5 then has a standard error of 0.044.
 SAMPLES = 128
-#: Groups of neighbouring ids for finding each document's successor.
-ID_RANGES = 256
+#: Samples drawn per row. The JVM compiles an aggregation of a few, but interprets one of all samples.
+SAMPLES_AT_ONCE = 8
 _WORDS = r"[\x20\x09-\x0D]+"
-_DIGITS = 6
+#: Hexadecimal digits that a drawn (word, level) leaves in the fingerprint.
+_DIGITS = 4
 
 
 def _uniform(bits: Column, shift: int, width: int) -> Column:
-    part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(2**width - 1)) if shift else bits.bitwiseAND(F.lit(2**width - 1))
+    part = F.shiftrightunsigned(bits, shift) if shift else bits
+    if shift + width < 64:
+        part = part.bitwiseAND(F.lit(2**width - 1))
     return (part + F.lit(0.5)) * F.lit(2.0**-width)
 
 
-def _draw(sample: int) -> Column:
-    """One word's value in a sample above 24 bits of its (word, level): the least one wins."""
-    a, b = F.xxhash64("word", F.lit(2 * sample)), F.xxhash64("word", F.lit(2 * sample + 1))
-    r = -F.log(_uniform(a, 0, 24) * _uniform(a, 24, 24))
+def _draw(sample: Column) -> Column:
+    """One word's value in a sample above 16 bits of its (word, level): the least one wins."""
+    a, b = F.xxhash64("word", sample * 2), F.xxhash64("word", sample * 2 + 1)
+    # r and c follow the gamma distribution with shape 2; this is -r.
+    falling = F.log(_uniform(a, 0, 24) * _uniform(a, 24, 24))
     c = -F.log(_uniform(b, 0, 32) * _uniform(b, 32, 32))
     beta = _uniform(a, 48, 16)
-    level = F.floor(F.col("log_weight") / r + beta)
-    value = F.log(c) - r * (level + F.lit(1.0) - beta)
-    drawn = F.xxhash64("word", level).bitwiseAND(F.lit(2 ** (4 * _DIGITS) - 1))
-    return F.shiftleft(((value + F.lit(128.0)) * F.lit(2.0**31)).cast("long"), 4 * _DIGITS).bitwiseOR(drawn)
+    level = F.when(F.col("n") == 1, F.lit(0).cast("long")).otherwise(F.floor(beta - F.log("n") / falling))
+    value = F.log(c) + falling * (level + F.lit(1.0) - beta)
+    drawn = F.col("word").bitwiseXOR(level).bitwiseAND(F.lit(2 ** (4 * _DIGITS) - 1))
+    return F.shiftleft(((value + F.lit(128.0)) * F.lit(2.0**38)).cast("long"), 4 * _DIGITS).bitwiseOR(drawn)
 
 
-def fingerprint_texts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """One ``fingerprint`` (hexadecimal text) per distinct ``keys``, from the words of ``text``.
+def fingerprint_texts(texts: DataFrame, key: str, columns: list[str], samples: int = SAMPLES) -> DataFrame:
+    """Per ``key``, the binary fingerprints of the text ``columns``, under their names.
 
-    Rows with the same keys count as one text. Texts without words are left out.
+    Texts with equal bags of words have equal fingerprints. Rows with the same
+    key count as one text per column. A text without words has a null
+    fingerprint, and a key without any word has no row. Texts of one row share
+    the draws of the words that they have equally often.
     """
-    words = texts.select(*keys, F.explode(F.split("text", _WORDS)).alias("word")).where("word <> ''")
-    weighted = words.select(*keys, F.xxhash64("word").alias("word")).groupBy(*keys, "word").agg(F.log(F.count("*")).alias("log_weight"))
-    least = weighted.groupBy(*keys).agg(*[F.min(_draw(i)).alias(f"s{i}") for i in range(samples)])
-    digits = [F.lpad(F.hex(F.col(f"s{i}").bitwiseAND(F.lit(2 ** (4 * _DIGITS) - 1))), _DIGITS, "0") for i in range(samples)]
-    return least.select(*keys, F.concat(*digits).alias("fingerprint"))
+    versions = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).alias("text")) for i, c in enumerate(columns)]))
+    words = texts.select(key, versions.alias("version")).select(key, "version.column", F.explode(F.split("version.text", _WORDS)).alias("word"))
+    counts = [F.count_if(F.col("column") == i).alias(f"n{i}") for i in range(len(columns))]
+    counted = words.where("word <> ''").groupBy(key, F.xxhash64("word").alias("word")).agg(*counts)
+    weighted = counted.withColumn("n", F.explode(F.array_distinct(F.array(*[f"n{i}" for i in range(len(columns))])))).where("n > 0")
+    owners = reduce(Column.bitwiseOR, [F.when(F.col(f"n{i}") == F.col("n"), 1 << i).otherwise(0) for i in range(len(columns))])
+    parts = F.explode(F.array(*map(F.lit, range(-(-samples // SAMPLES_AT_ONCE)))))
+    drawn = weighted.select(key, "word", "n", owners.alias("owners"), parts.alias("part")).groupBy(key, "part", "owners")
+    least = drawn.agg(*[F.min(_draw(F.col("part") * SAMPLES_AT_ONCE + i)).alias(f"s{i}") for i in range(SAMPLES_AT_ONCE)])
+
+    def digits(column: int) -> Column:
+        own = [F.min(F.when(F.col("owners").bitwiseAND(1 << column) > 0, F.col(f"s{i}"))) for i in range(SAMPLES_AT_ONCE)]
+        return F.concat(*[F.lpad(F.hex(s.bitwiseAND(F.lit(2 ** (4 * _DIGITS) - 1))), _DIGITS, "0") for s in own])
+
+    joined = least.groupBy(key, "part").agg(*[digits(i).alias(f"d{i}") for i in range(len(columns))])
+    ordered = joined.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("part", *[f"d{i}" for i in range(len(columns))]))).alias("parts"))
+    whole = [F.left(F.concat_ws("", f"parts.d{i}"), F.lit(samples * _DIGITS)) for i in range(len(columns))]
+    return ordered.select(key, *[F.when(w != "", F.unhex(w)).alias(c) for w, c in zip(whole, columns, strict=True)])
+
+
+def as_text(fingerprint: Column) -> Column:
+    """A fingerprint as hexadecimal text; empty for a text without words."""
+    return F.lower(F.coalesce(F.hex(fingerprint), F.lit("")))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of equal samples; 1 for two texts without words and 0 if only one has none."""
+    """The share of equal samples of two fingerprints as text; 1 for two texts without words and 0 if only one has none."""
     starts = F.sequence(F.lit(1), F.length(a), F.lit(_DIGITS))
     same = F.size(F.filter(starts, lambda i: F.substr(a, i, F.lit(_DIGITS)) == F.substr(b, i, F.lit(_DIGITS))))
     return F.when((a == "") | (b == ""), (a == b).cast("double")).otherwise(same * F.lit(float(_DIGITS)) / F.length(a))
-
-
-def successors(ids: DataFrame, ranges: int = ID_RANGES) -> DataFrame:
-    """Add ``next_id``: the next smaller ``doc_id``, or the largest after the smallest.
-
-    Ids are swept in ranges of about equal size, each by its own task; a range's
-    last id is followed by the next range's largest, looked up among the ranges.
-    """
-    borders = ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], 10_000)).first()[0]
-    borders = sorted(set(borders or []))
-    ranged = ids.withColumn("bucket", -range_of(F.col("doc_id"), borders))
-    edges = ranged.groupBy("bucket").agg(F.max("doc_id").alias("largest"))
-    # One row per range: at most ``ranges`` rows in all.
-    order = Window.partitionBy(F.lit(0)).orderBy("bucket")
-    edges = edges.select("bucket", F.coalesce(F.lead("largest").over(order), F.max("largest").over(Window.partitionBy(F.lit(0)))).alias("after"))
-    within = ranged.withColumn("next_id", F.lead("doc_id").over(Window.partitionBy("bucket").orderBy(F.desc("doc_id"))))
-    return within.join(F.broadcast(edges), "bucket").select(*ids.columns, F.coalesce("next_id", "after").alias("next_id"))
-
-
-def edited_likeness(docs: DataFrame) -> DataFrame:
-    """Fingerprint each document and an edited copy, and compare them.
-
-    In the edited copy the last third is replaced by as many characters from the
-    start of the next document (in descending ``doc_id``). Null texts count as
-    empty. There is one row per ``doc_id``; if an id repeats, its smallest text
-    counts. Rows without an id form one document with a null id and no next one.
-    """
-    texts = docs.groupBy("doc_id").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
-    lengths = docs.groupBy("doc_id").agg(F.length(F.coalesce(F.min("text"), F.lit(""))).alias("n_chars"))
-    links = successors(lengths)
-    wanted = links.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), F.floor(F.col("n_chars") / 3).cast("int").alias("n"))
-    heads = texts.join(wanted, "doc_id").select(F.col("for_id").alias("doc_id"), "n", F.col("doc_id").alias("next_id"), F.expr("left(text, n)").alias("head"))
-    pairs = texts.join(heads, "doc_id", "left").select(
-        "doc_id", "text", F.length("text").alias("n_chars"), "next_id",
-        F.concat(F.expr("left(text, length(text) - coalesce(n, 0))"), F.coalesce("head", F.lit(""))).alias("edited"),
-    )
-    versions = pairs.select("doc_id", F.explode(F.array(
-        F.struct(F.lit(False).alias("edited"), F.col("text")), F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text"))
-    )).alias("version")).select("doc_id", "version.*")
-    prints = fingerprint_texts(versions, ["doc_id", "edited"]).groupBy("doc_id").agg(
-        *[F.max(F.when(F.col("edited") == e, F.col("fingerprint"))).alias(n) for e, n in ((False, "fingerprint"), (True, "edited_fingerprint"))]
-    )
-    rows = pairs.select("doc_id", "n_chars", "next_id", F.sha2("edited", 256).alias("edited_sha256")).join(prints, "doc_id", "left")
-    # Each document is fingerprinted once, and met again below as another's successor.
-    rows = Materializer(docs.sparkSession, "fingerprints").put(rows.fillna("", ["fingerprint", "edited_fingerprint"]))
-    after = rows.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return rows.join(after, "next_id", "left").select(
-        "doc_id",
-        F.col("n_chars").cast("long").alias("n_chars"),
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.coalesce("next_fingerprint", F.lit(""))).alias("near_next"),
-    )

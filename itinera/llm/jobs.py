@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from itinera.llm import (
     decontamination,
     fill_in_middle,
-    fingerprints,
     language,
     licenses,
     personal_data,
@@ -61,11 +60,6 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.document_licenses(_table(spark, folder, "documents"))
 
 
-def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document and an edited copy of it, and compare them."""
-    return fingerprints.edited_likeness(_table(spark, folder, "documents").select("doc_id", "text"))
-
-
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the url of every page by the crawl's rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

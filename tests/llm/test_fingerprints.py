@@ -1,10 +1,11 @@
-"""Fingerprints: edited texts against plain Python, and likeness against generalised Jaccard."""
+"""Fingerprints: their likeness against generalised Jaccard similarity."""
 
-import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from itinera.llm import fingerprints
 
@@ -14,25 +15,29 @@ def jaccard(a, b):
     return sum((a & b).values()) / max(1, sum((a | b).values()))
 
 
-def test_edited_texts_and_likeness(spark, data_root):
-    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
-    texts = dict(sorted(docs.toArrow().to_pandas().itertuples(index=False), reverse=True))
-    order, errors = list(texts), []
-    rows = {r.doc_id: r for r in fingerprints.edited_likeness(docs).collect()}
-    assert rows.keys() == texts.keys()
-    for doc_id, following in zip(order, order[1:] + order[:1], strict=True):
-        text, row = texts[doc_id], rows[doc_id]
-        n = len(text) // 3
-        edited = text[: len(text) - n] + texts[following][:n]
-        assert row.n_chars == len(text) and row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        errors += [row.near_edited - jaccard(text, edited), row.near_next - jaccard(text, texts[following])]
-    assert abs(sum(errors) / len(errors)) < 0.02
+def test_likeness_follows_weighted_jaccard(spark):
+    """Texts of different sizes and edits, with words of very unequal counts."""
+    rng, rows = random.Random(12), []
+    for key in range(300):
+        words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(rng.choice([3, 40, 400]))]
+        changed = [w if rng.random() < rng.choice([0.5, 0.9, 1.0]) else f"new{rng.randint(0, 99)}" for w in words] + words[: rng.randint(0, 30)]
+        rows.append((key, " ".join(words), "\t".join(rng.sample(changed, len(changed)))))
+    prints = fingerprints.fingerprint_texts(spark.createDataFrame(rows, "key long, a string, b string"), "key", ["a", "b"])
+    a, b = (fingerprints.as_text(F.col(c)) for c in "ab")
+    got = {r.key: r.near for r in prints.select("key", fingerprints.likeness(a, b).alias("near")).collect()}
+    errors = [got[key] - jaccard(a, b) for key, a, b in rows]
+    assert abs(sum(errors) / len(errors)) < 0.01
     assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.045
 
 
-def test_odd_rows(spark):
-    docs = spark.createDataFrame([(1, "a b c", 1), (1, "a b c", 1), (2, None, 1), (9, " ", 1), (None, "x", 1)], "doc_id long, text string, n_chars int")
-    rows = {r.doc_id: r for r in fingerprints.edited_likeness(docs).collect()}
-    assert set(rows) == {1, 2, 9, None}
-    assert rows[2].fingerprint == "" and rows[2].near_next == 0.0 and rows[9].near_next == pytest.approx(1.0)
-    assert fingerprints.edited_likeness(docs.limit(0)).count() == 0
+def test_equal_bags_and_odd_texts(spark):
+    """Order and white space don't matter; long, empty and null texts have a result, and a clashing column stays out."""
+    rows = [(1, "a b b", "b\na  b", 0), (2, None, "x", 0), (3, " ", "", 0), (4, "x y " * 100_000, "y x " * 100_000, 0), (None, "x", "x", 0)]
+    docs = spark.createDataFrame(rows, "key long, a string, b string, word int")
+    got = {r.key: (r.a, r.b) for r in fingerprints.fingerprint_texts(docs, "key", ["a", "b"], samples=20).collect()}
+    assert set(got) == {1, 2, 4, None} and got[2][0] is None
+    assert all(got[k][0] == got[k][1] and len(got[k][0]) == 40 for k in (1, 4, None))
+    assert got[2][1] == got[None][1]
+    empty = spark.range(1).select(F.lit("").alias("a"), F.lit("x").alias("b")).select(fingerprints.likeness(F.col("a"), F.col("a")), fingerprints.likeness(F.col("a"), F.col("b")))
+    assert tuple(empty.first()) == (pytest.approx(1.0), 0.0)
+    assert fingerprints.fingerprint_texts(docs.limit(0), "key", ["a", "b"]).count() == 0
