@@ -19,8 +19,8 @@ def test_likeness_follows_weighted_jaccard(spark):
     """Texts of different sizes and edits, with words of very unequal counts."""
     rng, rows = random.Random(12), []
     for key in range(300):
-        words = [f"w{int(rng.paretovariate(0.6))}" for _ in range(rng.choice([3, 40, 400]))]
-        changed = [w if rng.random() < rng.choice([0.5, 0.9, 1.0]) else f"new{rng.randint(0, 99)}" for w in words] + words[: rng.randint(0, 30)]
+        words = [f"w{key}-{int(rng.paretovariate(0.6))}" for _ in range(rng.choice([3, 40, 400]))]
+        changed = [w if rng.random() < rng.choice([0.5, 0.9, 1.0]) else f"new{key}-{rng.randint(0, 99)}" for w in words] + words[: rng.randint(0, 30)]
         rows.append((key, " ".join(words), "\t".join(rng.sample(changed, len(changed)))))
     prints = fingerprints.fingerprint_texts(spark.createDataFrame(rows, "key long, a string, b string"), "key", ["a", "b"])
     a, b = (fingerprints.as_text(F.col(c)) for c in "ab")
