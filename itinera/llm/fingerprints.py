@@ -74,7 +74,7 @@ def fingerprint_texts(texts: DataFrame, key: str, columns: list[str], samples: i
 
     def digits(column: int) -> Column:
         own = [F.min(F.when(F.col("owners").bitwiseAND(1 << column) > 0, F.col(f"s{i}"))) for i in range(SAMPLES_AT_ONCE)]
-        return F.concat(*[F.lpad(F.hex(F.coalesce(s, F.lit(0)).bitwiseAND(F.lit(2 ** (4 * _DIGITS) - 1))), _DIGITS, "0") for s in own])
+        return F.when(F.bool_or(F.col("owners").bitwiseAND(1 << column) > 0), F.concat(*[F.lpad(F.hex(F.coalesce(s, F.lit(0)).bitwiseAND(F.lit(2 ** (4 * _DIGITS) - 1))), _DIGITS, "0") for s in own]))
 
     joined = least.groupBy(key, "part").agg(*[digits(i).alias(f"d{i}") for i in range(len(columns))])
     ordered = joined.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("part", *[f"d{i}" for i in range(len(columns))]))).alias("parts"))
