@@ -29,3 +29,32 @@ def test_stages_take_odd_rows(spark, data_root):
             assert table.schema.names == docs.schema.names
         texts = {r.doc_id: r.text for r in table.collect()}
         assert texts in ({4: 'the key <secret>" of the house', 5: "la casa"}, {})
+
+
+def test_repeated_ids_and_missing_labels(spark, data_root):
+    """Rows are judged one by one, and an unlabelled corpus is kept. The texts are made up."""
+    one, two = (" ".join(f"{stem}{k}" for k in range(40)) for stem in ("sun", "moon"))
+    rows = [(0, one), (1, one + " end"), (1, two), (None, "no id"), (None, "nor here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {"lang": F.lit(None).cast("string"), "source": F.lit("a"), "n_chars": F.length("text").cast("long")}
+    )
+    table = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        table = stage(spark, table, f"{data_root}/sf0.001")
+    assert {r.text for r in table.collect()} == {one, two, "no id", "nor here"}
+
+
+def test_short_benchmark_items_delete_nothing(spark, tmp_path):
+    """A one-word item occurs in clean texts; a long one still counts."""
+    item = "which of the seven rivers in this old country runs from south to north"
+    spark.createDataFrame([(1, "Yes"), (2, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "he said yes and left"), (2, f"asked {item} again")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()] == [1]
+
+
+def test_chosen_languages(spark, monkeypatch):
+    """Only the chosen language stays, and a missing label is filled in."""
+    monkeypatch.setattr(corpus_pipeline, "LANGUAGES", ("en",))
+    rows = [("the thing with that", "en"), ("der und die schule", "de"), ("the thing with this", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert [r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == ["en", "en"]
