@@ -15,24 +15,51 @@ from itinera.llm import decontamination, language, near_duplicates, secrets, tok
 from itinera.session import work_dir
 
 MASK = "<secret>"
+#: Languages to keep, as named in ``lang``; None keeps every language that the corpus has labels for.
+LANGUAGES: tuple[str, ...] | None = None
+#: Shorter benchmark items, such as "Yes", also occur in documents that never saw the benchmark.
+MIN_ITEM_CHARS = 30
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and those without a letter."""
-    judged = language.predict(docs, language.learn_prototypes(docs))
-    return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    """Keep documents predicted to be in one of ``LANGUAGES``, and fill in missing labels.
+
+    Null texts and those without a letter go. Without any label nothing can be
+    predicted, and all texts with a letter stay.
+    """
+    prototypes = language.learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.predict(docs, prototypes)
+    wanted = F.col("lang_pred").isin(*LANGUAGES) if LANGUAGES else F.col("lang_pred") != language.UNDETERMINED
+    return judged.where(wanted).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a number per row, and the texts alone with that number as their id.
+
+    Ids can repeat with different texts, so rows are judged by number. Numbers
+    are the same whenever the same stored table is read.
+    """
+    rows = docs.withColumn("row_number", F.monotonically_increasing_id())
+    return rows, rows.select(F.col("row_number").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(dropped.select(F.col("doc_id").alias("row_number")), "row_number", "left_anti").drop("row_number")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, the first in the table."""
+    rows, texts = _numbered(docs)
+    return _without(rows, near_duplicates.near_duplicates(texts).where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item."""
-    found = decontamination.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold most of a benchmark item of ``MIN_ITEM_CHARS`` characters or more."""
+    rows, texts = _numbered(docs)
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.length("text") >= MIN_ITEM_CHARS)
+    return _without(rows, decontamination.contaminated(texts, items).select("doc_id").distinct())
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
