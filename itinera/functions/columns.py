@@ -29,9 +29,14 @@ def home_flag(country: Column | str, home: str = HOME) -> Column:
     return F.when(col(country) == F.lit(home), F.lit(1)).otherwise(F.lit(0))
 
 
+def normalized_text(text: Column | str) -> Column:
+    """Trim white space and upper-case with Unicode rules; accents and inner characters stay."""
+    return F.upper(F.regexp_replace(col(text), r"(?U)\A\s+|\s+\z", ""))
+
+
 def normalized_country(country: Column | str) -> Column:
-    """Trim white space and upper-case with Unicode rules (full names stay names)."""
-    return F.upper(F.regexp_replace(col(country), r"(?U)\A\s+|\s+\z", ""))
+    """A country's normalized text (full names stay names)."""
+    return normalized_text(country)
 
 
 def is_country_code(normalized: Column | str) -> Column:

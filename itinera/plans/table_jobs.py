@@ -15,13 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itinera.operators import activity, graph, itinerary, models, pairs, quality, register, routes, runs
+from itinera.operators import activity, contacts, duplicates, graph, itinerary, models, occupancy, pairs, quality, register, routes, runs
 from itinera.plans import writes
 from itinera.plans.report_job import run_reports
 from itinera.session import work_dir
 from itinera.sources.csv import read_csv_as, write_csv
 from itinera.sources import raw_lines
-from itinera.sources.tables import read_bookings, read_csv_lines, read_passenger_updates, read_passengers
+from itinera.sources.tables import read_booking_feed, read_bookings, read_csv_lines, read_passenger_updates, read_passengers
 
 YEAR_2017 = (dt.date(2017, 1, 1), dt.date(2017, 12, 31))
 
@@ -330,3 +330,16 @@ def passenger_home_country(spark, data_dir):
 
 def normalized_route_counts(spark, data_dir):
     return routes.normalized_route_counts(_b(spark, data_dir))
+
+
+# people and flights over time
+def contact_trace(spark, data_dir):
+    return contacts.contact_trace(_b(spark, data_dir), *YEAR_2017)
+
+
+def double_registrations(spark, data_dir):
+    return duplicates.double_registrations(_p(spark, data_dir), _b(spark, data_dir))
+
+
+def peak_flight_passengers(spark, data_dir):
+    return occupancy.peak_flight_passengers(_b(spark, data_dir), read_booking_feed(spark, data_dir))

@@ -43,3 +43,11 @@ def test_busy_days_are_split_without_changing_results(spark):
     for query in (itinerary.passenger_itinerary, itinerary.itinerary_breaks, runs.longest_run_by_sequence):
         assert sorted(map(str, query(bookings, heavy_rows=50).collect())) == sorted(map(str, query(bookings).collect()))
     bookings.unpersist()
+
+
+def test_stray_flight_id_leaves_busy_days_split(spark):
+    """Made up for the test: one flight id far above all others."""
+    rows = [(0, i % 300, "UK", f"C{i % 11}", None) for i in range(600)] + [(0, 10**12, "C1", "UK", None)]
+    bookings = spark.createDataFrame(rows, "passenger_id long, flight_id long, origin string, destination string, flight_date date")
+    pieces = itinerary.with_buckets(bookings, heavy_rows=50).groupBy("_bucket").count().collect()
+    assert len(pieces) > 8 and max(r["count"] for r in pieces) < 120
