@@ -15,13 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itinera.operators import activity, contacts, duplicates, graph, itinerary, models, occupancy, pairs, quality, register, routes, runs
+from itinera.operators import activity, contacts, countries, duplicates, graph, itinerary, models, occupancy, pairs, quality, register, routes, runs
 from itinera.plans import writes
 from itinera.plans.report_job import run_reports
 from itinera.session import work_dir
 from itinera.sources.csv import read_csv_as, write_csv
 from itinera.sources import raw_lines
-from itinera.sources.tables import read_booking_feed, read_bookings, read_csv_lines, read_passenger_updates, read_passengers
+from itinera.sources.tables import read_booking_feed, read_bookings, read_country_names, read_csv_lines, read_passenger_updates, read_passengers
 
 YEAR_2017 = (dt.date(2017, 1, 1), dt.date(2017, 12, 31))
 
@@ -343,3 +343,18 @@ def double_registrations(spark, data_dir):
 
 def peak_flight_passengers(spark, data_dir):
     return occupancy.peak_flight_passengers(_b(spark, data_dir), read_booking_feed(spark, data_dir))
+
+
+# countries under their codes
+def country_code_routes(spark, data_dir):
+    return countries.country_code_routes(_b(spark, data_dir), read_country_names(spark, data_dir))
+
+
+def repair_bookings(spark, data_dir):
+    """Write the repaired bookings and a quarantine; returns the repaired table."""
+    base = work_dir(spark, "repaired-bookings")
+    return writes.write_repaired_bookings(_b(spark, data_dir), read_country_names(spark, data_dir), f"{base}/bookings", f"{base}/quarantine")
+
+
+def monthly_demand_forecast(spark, data_dir):
+    return countries.monthly_demand_forecast(_b(spark, data_dir), read_country_names(spark, data_dir), 2019)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions.columns import month_of, year_of
 from itinera.functions.schema import BOOKING_COLUMNS
+from itinera.operators.countries import repair_bookings
 from itinera.operators.quality import null_reason
 
 
@@ -18,7 +19,7 @@ def validate_and_write_bookings(bookings: DataFrame, clean_path: str, quarantine
     """Write rows without nulls to ``clean_path`` and the rest, with the first
     null column as ``reason``, to ``quarantine_path``.
 
-    One pass tags every row, and the two writes read the same tagged input.
+    Each of the two writes reads the bookings once and keeps its own rows.
     Returns (target, reason, n_rows) computed from the written tables.
     """
     spark = bookings.sparkSession
@@ -50,6 +51,17 @@ GROUP BY 1, 2
 """
 
 
+def write_repaired_bookings(bookings: DataFrame, country_names: DataFrame, repaired_path: str, quarantine_path: str) -> DataFrame:
+    """Write the repaired bookings, and the rows without a passenger or flight id as stored to ``quarantine_path``.
+
+    Earlier output is replaced. Returns the repaired table, read back.
+    """
+    bookings = bookings.select(*BOOKING_COLUMNS)
+    repair_bookings(bookings, country_names).write.mode("overwrite").parquet(repaired_path)
+    bookings.where("passenger_id is null or flight_id is null").write.mode("overwrite").parquet(quarantine_path)
+    return bookings.sparkSession.read.parquet(repaired_path)
+
+
 def write_partitioned_bookings(bookings: DataFrame, path: str) -> DataFrame:
     """Write bookings into one folder per (year, month) of ``flight_date``.
 

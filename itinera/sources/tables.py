@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("flight_bookings", "passengers", "passenger_updates", "booking_feed", "flight_csv_lines")
+TABLES = ("flight_bookings", "passengers", "passenger_updates", "booking_feed", "flight_csv_lines", "country_names")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,4 +36,8 @@ def read_booking_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_csv_lines")
+    return read_table(spark, data_dir, "flight_csv_lines", "country_names")
+
+
+def read_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "country_names")

@@ -10,7 +10,7 @@ import pytest
 
 from itinera.session import local_session
 
-TABLES = ["flight_bookings", "passengers", "passenger_updates", "booking_feed", "flight_csv_lines"]
+TABLES = ["flight_bookings", "passengers", "passenger_updates", "booking_feed", "flight_csv_lines", "country_names"]
 
 
 @pytest.fixture(scope="session")
