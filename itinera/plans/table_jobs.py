@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itinera.operators import activity, contacts, countries, duplicates, graph, itinerary, models, occupancy, pairs, quality, register, routes, runs
+from itinera.operators import activity, contacts, countries, duplicates, graph, itinerary, models, occupancy, pairs, presence, quality, register, routes, runs, sequences
 from itinera.plans import writes
+from itinera.plans.nightly import refresh
 from itinera.plans.report_job import run_reports
 from itinera.session import work_dir
 from itinera.sources.csv import read_csv_as, write_csv
@@ -358,3 +359,28 @@ def repair_bookings(spark, data_dir):
 
 def monthly_demand_forecast(spark, data_dir):
     return countries.monthly_demand_forecast(_b(spark, data_dir), read_country_names(spark, data_dir), 2019)
+
+
+# where passengers are, and where they go next
+def country_presence(spark, data_dir):
+    return presence.country_presence(_b(spark, data_dir), read_country_names(spark, data_dir))
+
+
+def stays_together(spark, data_dir):
+    return presence.stays_together(_b(spark, data_dir), read_country_names(spark, data_dir))
+
+
+def frequent_country_sequences(spark, data_dir):
+    return sequences.frequent_country_sequences(_b(spark, data_dir), read_country_names(spark, data_dir))
+
+
+def nightly_refresh(spark, data_dir):
+    """The whole nightly run over the stored tables; returns the rows written to each output."""
+    return refresh(
+        _b(spark, data_dir),
+        read_csv_lines(spark, data_dir),
+        read_booking_feed(spark, data_dir),
+        _p(spark, data_dir),
+        read_passenger_updates(spark, data_dir),
+        work_dir(spark, "nightly"),
+    )
