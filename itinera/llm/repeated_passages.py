@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.llm.words import split_words, text_blocks, windows
+from itinera.session import Materializer
 
 WINDOW = 13
 ANCHOR_WORDS = 4
@@ -216,13 +217,33 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return starts.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
+def _has_ambiguous_ids(docs: DataFrame) -> bool:
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text"))
+    return not texts.groupBy("doc_id").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").isEmpty()
+
+
+def _numbered_texts(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, text): each row under a new id, which follows the order of the old ids and names one text."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    key = ["doc_id", "digest"]
+    ordered = rows.where("doc_id is not null").select(*key).distinct().repartitionByRange(*key).sortWithinPartitions(*key)
+    # Written, since the numbers depend on how the rows are partitioned.
+    numbers = Materializer(docs.sparkSession, "texts").put(ordered.withColumn("number", F.monotonically_increasing_id()))
+    return rows.join(numbers, key, "left").select("row", F.col("number").alias("doc_id"), "row.text")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Add ``kept`` (the words left, joined by spaces), ``n_words`` and ``n_removed``.
 
     A word goes if it lies in a window of 13 words that also starts in a document
-    with a smaller ``doc_id``. Null texts have no words. Rows that repeat a
-    ``doc_id`` count as that one document, and rows without an id are kept whole.
+    with a smaller ``doc_id``. Null texts have no words, and rows without an id are
+    kept whole. Rows that repeat an id and its text count as one document.
+    Different texts under one id are documents of their own, in the order of their
+    SHA-256 digests.
     """
+    docs = docs.drop("n_words", "n_removed", "kept")
+    if _has_ambiguous_ids(docs):
+        return remove_repeated_passages(_numbered_texts(docs)).select("row.*", "n_words", "n_removed", "kept")
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
     def drop(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -243,7 +264,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 kept.append(b" ".join(words).decode())
             yield pa.StructArray.from_arrays([pa.array(totals, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
-    docs = docs.drop("n_words", "n_removed", "kept")
     originals = _originals(docs).join(repeated_windows(docs).hint("merge"), "doc_id", "left")
     joined = docs.join(originals.select("doc_id", F.struct("starts").alias("kept")).hint("merge"), "doc_id", "left")
     copy = F.col("kept").isNull() & F.col("doc_id").isNotNull()

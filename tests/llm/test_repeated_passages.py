@@ -1,5 +1,6 @@
 """Removed passages against a plain comparison of all windows."""
 
+import hashlib
 import random
 import re
 
@@ -59,3 +60,15 @@ def test_segments_of_a_common_anchor_are_spread_over_shards(spark, monkeypatch):
     segments = repeated_passages._repeated_segments(table).collect()
     common = [s for s in segments if s.anchor >= repeated_passages.COMMON_BIT]
     assert common and all(len(s.words) == 4 * repeated_passages.WINDOW for s in common)
+
+
+def test_different_texts_under_one_id(spark):
+    """Each text is a document of its own, and exact repeats of a row change nothing."""
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(1, f"a {passage}"), (2, f"{passage} b " + "x " * 40), (2, f"c d {passage}"), (2, "short"), (2, None), (2, "short"), (3, passage), (None, passage)]
+    order = sorted({r for r in rows if r[0]}, key=lambda r: (r[0], hashlib.sha256((r[1] or "").encode()).hexdigest()))
+    plain = plain_removal({i: text for i, (_, text) in enumerate(order)})
+    want = [(doc_id, text, *(plain[order.index((doc_id, text))] if doc_id else (20, 0, passage))) for doc_id, text in rows]
+    table = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, digest int")
+    got = repeated_passages.remove_repeated_passages(table).drop("digest").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
