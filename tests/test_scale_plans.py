@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -28,6 +29,12 @@ def test_pair_join_keeps_its_partitions_without_broadcasts(spark, small_dir, no_
     assert kept and all(f", {spark.conf.get('spark.sql.shuffle.partitions')})" in line for line in kept)
 
 
+@pytest.mark.parametrize("query", [pairs.pair_counts, pairs.flown_together_by_year, pairs.pair_shared_span, pairs.travel_trios])
+def test_pair_rows_are_counted_where_they_arise(spark, small_dir, no_broadcasts, query):
+    plan = query(spark.read.parquet(f"{small_dir}/flight_bookings.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\((year#\d+, )?passenger_1_id#\d+L, passenger_2_id#\d+L", plan)
+
+
 def one_busy_passenger(spark):
     """Made up for the test: passenger 0 holds most rows, all without a date."""
     rows = [(0, i % 90, "UK" if i % 7 == 0 else f"C{i % 5}", f"C{i % 11}", None) for i in range(600)]
