@@ -30,7 +30,8 @@ def close_names(names: DataFrame) -> DataFrame:
     )
     keyed = names.select("first", "last", F.explode(F.array_distinct(forms)).alias("form"))
     other = keyed.select(F.col("first").alias("first_2"), F.col("last").alias("last_2"), "form")
-    met = keyed.join(other, "form").where(F.struct("first", "last") < F.struct("first_2", "last_2")).drop("form").distinct()
+    # A name has many forms, so the smaller ones of stored tables grow far beyond what a broadcast can hold.
+    met = keyed.join(other.hint("merge"), "form").where(F.struct("first", "last") < F.struct("first_2", "last_2")).drop("form").distinct()
     return met.where(F.levenshtein("first", "first_2") + F.levenshtein("last", "last_2") == 1)
 
 
@@ -43,7 +44,7 @@ def double_registrations(passengers: DataFrame, bookings: DataFrame) -> DataFram
     names per id, the closest two count.
     """
     named = passengers.select("passenger_id", normalized_text("first_name").alias("first"), normalized_text("last_name").alias("last"))
-    named = named.where("passenger_id is not null and first <> '' and last <> ''").distinct()
+    named = named.where("passenger_id is not null and first <> '' and last <> ''").distinct().hint("merge")
     second = named.select(F.col("passenger_id").alias("other_id"), F.col("first").alias("first_2"), F.col("last").alias("last_2"))
     same = named.join(second.withColumnsRenamed({"first_2": "first", "last_2": "last"}), ["first", "last"]).where("passenger_id < other_id")
     close = close_names(named.select("first", "last").distinct()).join(named, ["first", "last"]).join(second, ["first_2", "last_2"])
