@@ -128,6 +128,15 @@ def test_raw_lines_of_the_landing_table(spark, small_dir):
     _check_parse(df, rows)
 
 
+def test_files_are_split_once_and_not_once_a_line(spark):
+    """Two short files made up for the test."""
+    files = spark.createDataFrame([("a.csv", "x,y\n1\n"), ("b.csv", "z")], "file_name string, value string")
+    lines = raw_lines.lines_of_files(files)
+    assert spark_rows(lines) == [("a.csv", 1, "x,y", "x,y"), ("a.csv", 2, "1", "x,y"), ("a.csv", 3, "", "x,y"), ("b.csv", 1, "z", "z")]
+    above, _, _ = lines._jdf.queryExecution().optimizedPlan().toString().partition("Generate")
+    assert "value" not in above and "split" not in above
+
+
 def test_csv_round_trip_binds_by_name(spark, small_dir, tmp_path):
     b = read_bookings(spark, small_dir)
     path = str(tmp_path / "b")
