@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from itinera.operators import itinerary, pairs, runs
+from itinera.operators import itinerary, pairs, quality, runs
 
 
 @pytest.fixture
@@ -35,6 +35,13 @@ def test_pair_rows_are_counted_where_they_arise(spark, small_dir, no_broadcasts,
     assert not re.search(r"Exchange hashpartitioning\((year#\d+, )?passenger_1_id#\d+L, passenger_2_id#\d+L", plan)
 
 
+def test_rows_of_a_busy_passenger_are_not_sorted_for_a_lookup(spark, small_dir, no_broadcasts):
+    bookings, passengers = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("flight_bookings", "passengers"))
+    for found in (quality.orphan_bookings(bookings, passengers),):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def one_busy_passenger(spark):
     """Made up for the test: passenger 0 holds most rows, all without a date."""
     rows = [(0, i % 90, "UK" if i % 7 == 0 else f"C{i % 5}", f"C{i % 11}", None) for i in range(600)]
