@@ -37,7 +37,7 @@ def test_pair_rows_are_counted_where_they_arise(spark, small_dir, no_broadcasts,
 
 def test_rows_of_a_busy_passenger_are_not_sorted_for_a_lookup(spark, small_dir, no_broadcasts):
     bookings, passengers = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("flight_bookings", "passengers"))
-    for found in (quality.orphan_bookings(bookings, passengers),):
+    for found in (quality.orphan_bookings(bookings, passengers), runs.visit_run_ids(bookings)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
