@@ -170,8 +170,12 @@ def pair_totals(
     keys, by, carry = group_keys or ["flight_id"], by or [], carry or []
     n_parts = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = weights.withColumn("slot", F.shiftrightunsigned(F.xxhash64("passenger_id"), 34)).repartition(n_parts, *keys)
-    size = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    rows = rows.withColumn("n_lists", F.ceil(size / hot_group_size) if hot_group_size else F.lit(1))
+    if hot_group_size:
+        # Counting the weights lets both sides read the one shuffle behind them.
+        sizes = weights.groupBy(*keys).agg(F.count("w").alias("size"))
+        rows = rows.join(sizes, keys).withColumn("n_lists", F.ceil(F.col("size") / hot_group_size)).drop("size")
+    else:
+        rows = rows.withColumn("n_lists", F.lit(1))
     rows = rows.withColumn("list", F.shiftright(F.col("slot") * F.col("n_lists"), 30))
 
     # Ids travel as two halves: the upper ones of a list are mostly equal and compress to almost nothing.
