@@ -27,6 +27,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,7 +163,8 @@ def pair_totals(
 
     ``aggs`` see ``w``, the product of the two weights, and each ``carry`` column
     as ``<name>_1``/``<name>_2``. Which of the two passengers is 1 is the same on
-    all flights, but need not be the one with the smaller id.
+    all flights, but need not be the one with the smaller id; ``one`` and ``other``
+    are their ids.
 
     Passengers are put in one order by a hash of their id, their ``slot``. Groups
     above ``hot_group_size`` passengers are cut into lists by ranges of slots, so
@@ -171,8 +174,9 @@ def pair_totals(
     n_parts = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = weights.withColumn("slot", F.shiftrightunsigned(F.xxhash64("passenger_id"), 34)).repartition(n_parts, *keys)
     if hot_group_size:
-        # Counting the weights lets both sides read the one shuffle behind them.
-        sizes = weights.groupBy(*keys).agg(F.count("w").alias("size"))
+        # This count asks for every column, so both sides read the one shuffle behind the weights.
+        present = reduce(or_, [F.col(c).isNotNull() for c in carry], F.col("w") > 0)
+        sizes = weights.groupBy(*keys).agg(F.count(F.when(present, 1)).alias("size"))
         rows = rows.join(sizes, keys).withColumn("n_lists", F.ceil(F.col("size") / hot_group_size)).drop("size")
     else:
         rows = rows.withColumn("n_lists", F.lit(1))
@@ -272,9 +276,19 @@ GROUP BY 1, 2
 """
 
 
+def frequent_pairs(bookings: DataFrame, at_least: int) -> DataFrame:
+    """Pairs with ``at_least`` shared flights or more, in no order.
+
+    The few pairs that are left are shuffled once more. A sort reads its input
+    twice to find its ranges, and then reads this shuffle twice instead of
+    counting all pairs again.
+    """
+    return pair_counts(bookings).where(F.col("n_together") >= at_least).repartition(*PAIR_COLUMNS)
+
+
 def flown_together(bookings: DataFrame, more_than: int = 3) -> DataFrame:
     """Pairs with strictly more than ``more_than`` shared flights, largest first."""
-    return _ordered(pair_counts(bookings).where(F.col("n_together") > more_than))
+    return _ordered(frequent_pairs(bookings, more_than + 1))
 
 
 FLOWN_TOGETHER_SQL = PAIR_COUNTS_SQL.strip() + "\nHAVING COUNT(*) > 3 ORDER BY 3 DESC, 1, 2"
@@ -291,7 +305,7 @@ def flown_together_in_range(
     The date filter runs before pairing (and reaches the scan); ``date_from``
     and ``date_to`` echo the bounds as ``yyyy-MM-dd`` text.
     """
-    counts = pair_counts(flights_in_range(bookings, start, end)).where(F.col("n_together") >= at_least)
+    counts = frequent_pairs(flights_in_range(bookings, start, end), at_least)
     return _ordered(
         counts.select(
             *PAIR_COLUMNS,

@@ -35,6 +35,15 @@ def test_pair_rows_are_counted_where_they_arise(spark, small_dir, no_broadcasts,
     assert not re.search(r"Exchange hashpartitioning\((year#\d+, )?passenger_1_id#\d+L, passenger_2_id#\d+L", plan)
 
 
+def test_bookings_are_read_once_and_pairs_counted_once_for_a_sorted_list(spark, small_dir, no_broadcasts):
+    found = pairs.flown_together(spark.read.parquet(f"{small_dir}/flight_bookings.parquet"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
+    after_sort = plan.split("Exchange rangepartitioning")[1]
+    assert "REPARTITION_BY_COL" in after_sort.split("HashAggregate")[0]
+
+
 def test_rows_of_a_busy_passenger_are_not_sorted_for_a_lookup(spark, small_dir, no_broadcasts):
     bookings, passengers = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("flight_bookings", "passengers"))
     for found in (quality.orphan_bookings(bookings, passengers), runs.visit_run_ids(bookings)):
