@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from itinera.operators.contacts import UNASSIGNED
 from itinera.operators.countries import REPAIR_BOOKINGS_SQL, repair_bookings
-from itinera.operators.pairs import PAIR_COLUMNS, flown_together
+from itinera.operators.pairs import PAIR_COLUMNS, frequent_pairs
+from itinera.session import Materializer
 
 
 def stays(bookings: DataFrame, country_names: DataFrame) -> DataFrame:
@@ -53,9 +54,11 @@ def stays_together(bookings: DataFrame, country_names: DataFrame, more_than: int
     """For pairs with more than ``more_than`` shared flights: days in one country at the same time, and in how many countries.
 
     A day on which a pair shares two countries counts once. Pairs that never
-    meet have zeros, and pairs with an unassigned seat are left out.
+    meet have zeros, and pairs with an unassigned seat are left out. The pairs are
+    written once, since both joins read them and counting them is most of the work.
     """
-    pairs = flown_together(bookings, more_than).select(*PAIR_COLUMNS).where(~F.lit(UNASSIGNED).isin(*[F.col(c) for c in PAIR_COLUMNS]))
+    pairs = frequent_pairs(bookings, more_than + 1).select(*PAIR_COLUMNS).where(~F.lit(UNASSIGNED).isin(*[F.col(c) for c in PAIR_COLUMNS]))
+    pairs = Materializer(bookings.sparkSession, "frequent-pairs").put(pairs)
     known = stays(bookings, country_names)
     first, second = (known.select(F.col("passenger_id").alias(c), "country", F.struct("first_day", "last_day").alias(f"stay_{i}")) for i, c in enumerate(PAIR_COLUMNS))
     met = pairs.join(first, PAIR_COLUMNS[0]).join(second, [PAIR_COLUMNS[1], "country"])

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from itinera.operators import itinerary, pairs, quality, runs
+from itinera.operators import itinerary, pairs, presence, quality, runs
 
 
 @pytest.fixture
@@ -44,6 +44,11 @@ def test_bookings_are_read_once_and_pairs_counted_once_for_a_sorted_list(spark,
     assert "REPARTITION_BY_COL" in after_sort.split("HashAggregate")[0]
 
 
+def test_shared_stays_do_not_count_pairs_again_for_each_join(spark, small_dir, no_broadcasts):
+    bookings, names = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("flight_bookings", "country_names"))
+    assert "later_lower" not in presence.stays_together(bookings, names)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_of_a_busy_passenger_are_not_sorted_for_a_lookup(spark, small_dir, no_broadcasts):
     bookings, passengers = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("flight_bookings", "passengers"))
     for found in (quality.orphan_bookings(bookings, passengers), runs.visit_run_ids(bookings)):
