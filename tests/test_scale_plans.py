@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from itinera.operators import itinerary, pairs, presence, quality, runs
+from itinera.operators import itinerary, models, pairs, presence, quality, runs
 
 
 @pytest.fixture
@@ -49,6 +49,12 @@ def test_shared_stays_do_not_count_pairs_again_for_each_join(spark, small_dir, n
     assert "later_lower" not in presence.stays_together(bookings, names)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pairs_are_described_and_labelled_without_joining_them(spark, small_dir, no_broadcasts):
+    bookings = spark.read.parquet(f"{small_dir}/flight_bookings.parquet")
+    plan = models.labelled_pairs(bookings, models.LINK_CUTOFF)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(passenger_[12]_id", plan)
+
+
 def test_rows_of_a_busy_passenger_are_not_sorted_for_a_lookup(spark, small_dir, no_broadcasts):
     bookings, passengers = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("flight_bookings", "passengers"))
     for found in (quality.orphan_bookings(bookings, passengers), runs.visit_run_ids(bookings)):
